@@ -249,11 +249,14 @@ def account_top_projects(alerts: DataFrame, usage: DataFrame, scan: RuleScan, k:
                    .agg(F.sum(F.col("cost").cast("decimal(18,2)")).alias("pcost")))
     w = Window.partitionBy(*RULE_KEY, "_acct").orderBy(F.desc("pcost"), F.asc("project_id"))
     ranked = per_project.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    share = F.when(F.col("_alert_cost") > 0,
-                   (F.col("pcost") * 100 / F.col("_alert_cost")).cast("double")).otherwise(F.lit(0.0))
+    positive = F.col("_alert_cost") > 0
+    exact_share = F.when(positive, F.col("pcost") * 100 / F.col("_alert_cost"))
     return ranked.select(
         *RULE_KEY, F.col("_acct").alias("billing_account_id"), F.col("rank").cast("int").alias("rank"),
-        "project_id", F.col("pcost").cast("decimal(18,2)").alias("cost"), share.alias("share_pct"))
+        "project_id", F.col("pcost").cast("decimal(18,2)").alias("cost"),
+        F.coalesce(exact_share.cast("double"), F.lit(0.0)).alias("share_pct"),
+        F.coalesce(positive, F.lit(False)).alias("_alert_cost_pos"),
+        F.coalesce(exact_share, F.lit(0)).alias("_share_dec"))
 
 
 # Labels for alerts whose account, account name or customer is unknown.
