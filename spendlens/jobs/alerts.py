@@ -135,3 +135,11 @@ def enrich_alerts(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> D
     ev = _evaluation(t, as_of)
     e = A.enrich_alerts(ev.alerts, ev.attributed, t.accounts, t.projects)
     return e.select("alert_config_id", "entity_id", "billing_account_id", "billing_name", "customer_name")
+
+
+def replay_alert_history(spark: SparkSession, data_dir: str, first="2025-12-01 00:00:00",
+                         last="2025-12-31 23:00:00") -> DataFrame:
+    """Backtest: every incident the hourly check would have opened over the period."""
+    from spendlens.plans.backtest import replay_alert_history as replay
+    t = Tables(spark, data_dir)
+    return replay(spark, t.usage, t.rules, t.incidents, first, last)

@@ -70,7 +70,7 @@ def load_incidents(raw: DataFrame) -> DataFrame:
     missing status means pending.
     """
     return raw.withColumns({
-        "usage_date": F.try_to_date(F.col("usage_date"), F.lit("yyyy-MM-dd")),
+        "usage_date": F.try_to_date(F.col("usage_date"), "yyyy-MM-dd"),
         "status": F.coalesce(F.col("status"), F.lit("pending")),
     })
 
