@@ -163,11 +163,17 @@ def breaches(days: DataFrame, scan: RuleScan) -> DataFrame:
 
 def latest_breach(found: DataFrame) -> DataFrame:
     """The most recent breaching day per (rule, check date, entity), not the costliest."""
-    s = F.struct("usage_date", "cost", "history_date", "history_cost", "change_ratio",
-                 "is_billing", "is_relative")
+    # One row per day and group, so every max_by picks the same row. Fixed-width
+    # buffers keep this a hash aggregate (a struct buffer would force a sort).
+    day = F.col("usage_date")
     return (found.groupBy(*ALERT_KEY)
-            .agg(F.max_by(s, F.col("usage_date")).alias("b"))
-            .select(*ALERT_KEY, "b.*"))
+            .agg(F.max(day).alias("usage_date"),
+                 F.max_by("cost", day).alias("cost"),
+                 F.max_by("history_date", day).alias("history_date"),
+                 F.max_by("history_cost", day).alias("history_cost"),
+                 F.max_by("change_ratio", day).alias("change_ratio"),
+                 F.max("is_billing").alias("is_billing"),
+                 F.max("is_relative").alias("is_relative")))
 
 
 def project_alert_account(days: DataFrame, scan: RuleScan) -> DataFrame:
