@@ -25,6 +25,7 @@ from spendlens.sources.readers import dedupe_project_info
 
 RULE_KEY = ["alert_config_id", "check_date"]
 ALERT_KEY = RULE_KEY + ["entity_id"]
+DAY_KEY = ["alert_config_id", "entity_id", "usage_date"]
 
 # Rule-days above this many rows are joined with a shuffle instead of broadcast.
 MAX_BROADCAST_RULE_DAYS = 2_000_000
@@ -32,12 +33,22 @@ MAX_BROADCAST_RULE_DAYS = 2_000_000
 BREACH_COLUMNS = ["alert_config_id", "entity_id", "usage_date", "cost",
                   "history_date", "history_cost", "change_ratio"]
 
+RULE_ATTRS = ["alert_config_id", "service_description", "is_billing", "is_relative", "lag_days",
+              "threshold_dec", "ratio_dec"]
+
 
 @dataclass
 class RuleScan:
-    """Rule windows with the bounds and size checked once on the driver."""
+    """Rule windows, the days each rule reads, and their size checked once on the driver.
+
+    ``windows`` has one row per (rule, check date); ``rules`` one row per rule
+    with the union of its scans over all check dates. Usage is paired with
+    rules, not with check dates: a rule's cost of an entity on a day is the
+    same whichever check reads it.
+    """
 
     windows: DataFrame
+    rules: DataFrame
     rule_days: DataFrame
     first_day: dt.date | None
     last_day: dt.date | None
@@ -53,28 +64,29 @@ class RuleScan:
 
 
 def plan_rule_scan(windows: DataFrame) -> RuleScan:
-    """Explode windows into rule-days and read their bounds and count.
+    """Each rule's scanned days and their bounds and count.
 
     This is the one driver-side read of an evaluation: three numbers over the
     rule table. The bounds become literal date filters on usage, which prune
     its partitions; the count decides whether the rule side is broadcast.
     """
-    days = (windows.where(F.col("scan_start") <= F.col("end_date"))
-            .select("alert_config_id", "check_date", "service_description",
-                    "is_billing", "is_relative", "targets", "start_date", "end_date",
-                    "lag_days",
-                    F.explode(F.sequence("scan_start", "end_date")).alias("_day")))
+    live = windows.where(F.col("scan_start") <= F.col("end_date"))
+    rules = (live.groupBy(*RULE_ATTRS)
+             .agg(F.first("targets").alias("targets"), F.min("scan_start").alias("first_day"),
+                  F.max("end_date").alias("last_day")))
+    days = rules.select(*RULE_ATTRS, "targets", "last_day",
+                        F.explode(F.sequence("first_day", "last_day")).alias("_day"))
     row = days.agg(F.min("_day"), F.max("_day"), F.count(F.lit(1))).first()
-    return RuleScan(windows, days, row[0], row[1], int(row[2]))
+    return RuleScan(windows, rules, days, row[0], row[1], int(row[2]))
 
 
 def scope_usage(usage: DataFrame, scan: RuleScan) -> DataFrame:
     """Pairs of (rule, usage row) the rule must read.
 
-    A usage row pairs with a rule when its day is in ``[scan_start, end_date]``
-    and, if the rule names a service, its service equals it exactly. Target
-    lists are not applied here. Output keeps the usage columns plus the rule
-    columns the later steps need.
+    A usage row pairs with a rule when its day is in one of the rule's scans
+    (``[scan_start, end_date]`` of a check) and, if the rule names a service,
+    its service equals it exactly. Target lists are not applied here. Output
+    keeps the usage columns plus the rule columns the later steps need.
     """
     u = usage.where(F.col("usage_date").between(F.lit(scan.first_day), F.lit(scan.last_day))
                     if not scan.empty else F.lit(False))
@@ -98,12 +110,13 @@ def restrict_targets(pairs: DataFrame) -> DataFrame:
 
 
 def entity_days(restricted: DataFrame) -> DataFrame:
-    """Cost per (rule, check date, entity, day), with the growth rule's history.
+    """Cost per (rule, entity, day), with the growth rule's history lined up.
 
     Account rules drop pairs without an account. Each pair contributes its cost
-    to its own day and, for growth rules, its cost as history to ``day + lag``
-    when that day is checked. ``day_account`` is the greatest non-empty account
-    of a project on that day, for attributing project alerts.
+    to its own day and, for growth rules, its cost as history to ``day + lag``.
+    ``cost`` is NULL on a day that only has history. ``day_account`` is the
+    greatest non-empty account of a project that day, for attributing project
+    alerts. One aggregation, with partial sums before the shuffle.
     """
     p = restricted.where(~F.col("is_billing")
                          | (F.col("entity_id").isNotNull() & (F.col("entity_id") != "")))
@@ -116,23 +129,24 @@ def entity_days(restricted: DataFrame) -> DataFrame:
         F.when(~F.col("is_billing") & acct.isNotNull() & (acct != ""), acct).alias("acct"))
     shifted_day = F.date_add(F.col("usage_date"), F.col("lag_days"))
     shifted = F.when(
-        F.col("is_relative") & shifted_day.between(F.col("start_date"), F.col("end_date")),
+        F.col("is_relative") & (shifted_day <= F.col("last_day")),
         F.struct(shifted_day.alias("day"),
                  F.lit(None).cast("decimal(18,2)").alias("cur"),
                  money.alias("hist"),
                  F.lit(None).cast("string").alias("acct")))
-    rows = p.select(*ALERT_KEY, F.explode(F.array(own, shifted)).alias("e")).where(F.col("e").isNotNull())
-    return (rows.groupBy(*ALERT_KEY, F.col("e.day").alias("usage_date"))
+    rows = (p.select("alert_config_id", "entity_id", F.explode(F.array(own, shifted)).alias("e"))
+            .where(F.col("e").isNotNull()))
+    return (rows.groupBy("alert_config_id", "entity_id", F.col("e.day").alias("usage_date"))
             .agg(F.sum("e.cur").alias("cost"),
                  F.sum("e.hist").alias("history_cost"),
                  F.max("e.acct").alias("day_account")))
 
 
-def _with_rules(days: DataFrame, scan: RuleScan) -> DataFrame:
-    w = scan.small(scan.windows.select(
-        *RULE_KEY, "is_billing", "is_relative", "start_date", "end_date", "lag_days",
-        "threshold_dec", "ratio_dec"))
-    return days.join(w, RULE_KEY, "inner")
+def _in_windows(days: DataFrame, scan: RuleScan, lo: str, hi: str, cols: list[str]) -> DataFrame:
+    """Entity-days placed in each check whose ``[lo, hi]`` holds the day."""
+    w = scan.small(scan.windows.select(F.col("alert_config_id").alias("_rid"), "check_date", *cols))
+    return (days.join(w, (days["alert_config_id"] == w["_rid"])
+                      & days["usage_date"].between(w[lo], w[hi]), "inner").drop("_rid"))
 
 
 def breaches(days: DataFrame, scan: RuleScan) -> DataFrame:
@@ -142,15 +156,16 @@ def breaches(days: DataFrame, scan: RuleScan) -> DataFrame:
     alone. Growth rules: history > 0 and ``cost − history > ratio × history``
     in exact decimals (a missing day costs 0; a NULL ratio never fires).
     """
-    d = _with_rules(days, scan)
-    in_window = F.col("usage_date").between(F.col("start_date"), F.col("end_date"))
+    d = _in_windows(days, scan, "start_date", "end_date",
+                    ["start_date", "end_date", "is_billing", "is_relative", "lag_days", "threshold_dec",
+                     "ratio_dec"])
     cost0 = F.coalesce(F.col("cost"), F.lit(0).cast("decimal(18,2)"))
     hist = F.col("history_cost")
     absolute = (~F.col("is_relative") & F.col("cost").isNotNull()
                 & (F.col("cost") > F.col("threshold_dec")))
     relative = (F.col("is_relative") & (hist > 0) & F.col("ratio_dec").isNotNull()
                 & ((cost0 - hist) > F.col("ratio_dec") * hist))
-    out = d.where(in_window & (absolute | relative))
+    out = d.where(absolute | relative)
     return out.select(
         *ALERT_KEY, "is_billing", "is_relative", "usage_date",
         F.when(F.col("is_relative"), cost0).otherwise(F.col("cost")).cast("decimal(18,2)").alias("cost"),
@@ -177,12 +192,13 @@ def latest_breach(found: DataFrame) -> DataFrame:
 
 
 def project_alert_account(days: DataFrame, scan: RuleScan) -> DataFrame:
-    """The account a project alert is attributed to.
+    """The account a project alert is attributed to, per check.
 
-    Over every day a project rule read, history days included: the greatest
-    (day, account) among non-empty accounts; NULL when there is none.
+    Over every day a project rule read for that check, history days included:
+    the greatest (day, account) among non-empty accounts; NULL when there is none.
     """
-    d = days.join(scan.small(scan.windows.select(*RULE_KEY, "is_billing")), RULE_KEY)
+    own = days.where(F.col("cost").isNotNull())
+    d = _in_windows(own, scan, "scan_start", "end_date", ["scan_start", "end_date", "is_billing"])
     return (d.where(~F.col("is_billing"))
             .groupBy(*ALERT_KEY)
             .agg(F.max(F.when(F.col("day_account").isNotNull(),
