@@ -124,3 +124,30 @@ def report_totals_reconcile(spark: SparkSession, data_dir: str, start=PERIOD[0],
     rows = _rows(t, start, end)
     summary = R.usage_summary(rows, t.accounts, t.projects, 0)
     return R.reconcile_totals(rows, summary, R.usage_trend(rows, 0)).orderBy("usage_date")
+
+
+def usage_trend_long(spark: SparkSession, data_dir: str, start=PERIOD[0], end=PERIOD[1],
+                     min_cost: float = 0) -> DataFrame:
+    """The trend as (day, project, cost) rows, for charts and very many projects."""
+    return R.usage_trend_long(_rows(Tables(spark, data_dir), start, end), min_cost)
+
+
+def export_usage_report(spark: SparkSession, data_dir: str, start="2025-12-01", end="2025-12-31",
+                        folder: str | None = None) -> DataFrame:
+    """Writes the December usage sheet as CSV with display headers; returns what was written."""
+    from spendlens.session import work_dir
+    from spendlens.sources import sinks
+
+    t = Tables(spark, data_dir)
+    summary = R.usage_summary(_rows(t, start, end), t.accounts, t.projects, 0)
+    path = sinks.export_usage_report(summary, folder or work_dir(spark, "reports"), start, end)
+    return sinks.read_csv_export(spark, path)
+
+
+def export_accounts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes the accounts list as CSV for download; returns what was written."""
+    from spendlens.session import work_dir
+    from spendlens.sources import sinks
+
+    path = sinks.export_accounts(Tables(spark, data_dir).accounts, folder or work_dir(spark, "exports"))
+    return sinks.read_csv_export(spark, path)

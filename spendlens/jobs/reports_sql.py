@@ -105,3 +105,10 @@ SELECT r.usage_date, r.rollup_total,
        CAST(coalesce(t.trend_total, 0) AS DECIMAL(18,2)) AS trend_total,
        r.rollup_total = coalesce(s.summary_total, 0) AND r.rollup_total = coalesce(t.trend_total, 0) AS agree
 FROM r LEFT JOIN s USING (usage_date) LEFT JOIN t USING (usage_date)"""
+
+USAGE_TREND_LONG_SQL = f"""WITH {_rows('2025-07-01', '2025-12-31')}
+SELECT pd.usage_date, pd.project_id, pd.cost FROM pd JOIN peaks USING (project_id) WHERE greatest(peak, 0) >= 0"""
+
+EXPORT_ACCOUNTS_SQL = """
+SELECT billing_account_id, display_name, coalesce(strftime(last_updated, '%Y-%m-%d %H:%M:%S'), '-') AS last_updated
+FROM billing_accounts"""

@@ -224,3 +224,15 @@ def default_range(as_of, start=None, end=None) -> tuple[dt.date, dt.date]:
     end = as_date(end) if end else utc_date(as_of) - dt.timedelta(days=1)
     start = as_date(start) if start else end
     return start, end
+
+
+def usage_trend_long(rows: DataFrame, min_cost: float = 0) -> DataFrame:
+    """The trend in long form: one row per (day, qualifying project) with its cost.
+
+    Carries the same numbers as ``usage_trend`` without building one map per
+    day, so no row grows with the number of projects.
+    """
+    days = project_days(rows)
+    peak = F.greatest(F.max("cost").over(Window.partitionBy("project_id")), F.lit(0).cast("decimal(18,2)"))
+    return (days.withColumn("_peak", peak).where(F.col("_peak") >= F.lit(min_cost).cast("decimal(38,6)"))
+            .select("usage_date", "project_id", "cost"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import sys
 import urllib.request
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendlens.functions.dates import as_date
+
 
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet folder with its declared schema, or no rows when nothing was written yet."""
@@ -91,3 +94,53 @@ def pending_messages(outbox: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Outbox rows without a successful delivery yet."""
     done = deliveries.where(F.col("status").isin("sent", "logged")).select("message_id").distinct()
     return outbox.join(done, "message_id", "left_anti")
+
+
+# Column headers of the downloadable usage sheet, in column order.
+SHEET_HEADERS = {"project_id": "Project ID", "billing_account_id": "Billing Account",
+                 "billing_name": "Billing Name", "customer_name": "Customer", "sales_rep": "Sales Rep",
+                 "total_cost": "Total", "currency": "Currency"}
+
+
+def usage_report_frame(summary: DataFrame, start, end) -> DataFrame:
+    """The usage sheet in wide form for download: identity columns, one column per day, total, currency.
+
+    One column per calendar day of the range (0 when absent); the range is a
+    parameter, so the column count is bounded by it, not by the data.
+    """
+    start, end = as_date(start), as_date(end)
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    day_cols = [F.coalesce(F.col("daily_costs")[d.isoformat()], F.lit(0).cast("decimal(18,2)")).alias(d.isoformat())
+                for d in days]
+    ident = [F.col(c).alias(SHEET_HEADERS[c]) for c in
+             ["project_id", "billing_account_id", "billing_name", "customer_name", "sales_rep"]]
+    return summary.select(*ident, *day_cols, F.col("total_cost").alias(SHEET_HEADERS["total_cost"]),
+                          F.col("currency").alias(SHEET_HEADERS["currency"]))
+
+
+def export_usage_report(summary: DataFrame, folder: str, start, end) -> str:
+    """Writes the usage sheet as CSV with display headers under ``folder``; returns its path.
+
+    The file is named by its date range. An empty report is refused.
+    """
+    frame = usage_report_frame(summary, start, end)
+    if frame.isEmpty():
+        raise ValueError("nothing to export: the report has no rows")
+    path = f"{folder.rstrip('/')}/usage_{start}_{end}"
+    frame.write.mode("overwrite").option("header", True).csv(path)
+    return path
+
+
+def export_accounts(accounts: DataFrame, folder: str) -> str:
+    """Writes accounts for download as CSV; the last update reads ``yyyy-MM-dd HH:mm:ss`` or ``-``."""
+    from spendlens.operators.ledgers import export_accounts as formatted
+
+    path = f"{folder.rstrip('/')}/billing_accounts"
+    formatted(accounts).write.mode("overwrite").option("header", True).csv(path)
+    return path
+
+
+def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """Reads back an exported CSV, keeping empty text ``""`` apart from missing values."""
+    return (spark.read.option("header", True).option("nullValue", "\\N").option("emptyValue", "")
+            .csv(path))

@@ -21,6 +21,9 @@ from spendlens.functions.dates import as_timestamp
 from spendlens.plans.alert_check import run_alert_check
 from spendlens.sources import schemas, sinks
 
+# Streamed usage rows are stored under the id of the micro-batch that brought them.
+STREAMED_USAGE = schemas.T.StructType(schemas.DAILY_USAGE.fields + [schemas.T.StructField("batch_id", schemas.T.LongType())])
+
 BATCH_CLOCK = schemas.T.StructType([
     schemas.T.StructField("batch_id", schemas.T.LongType()),
     schemas.T.StructField("as_of", schemas.T.TimestampNTZType()),
@@ -49,7 +52,7 @@ def stream_alert_check(spark: SparkSession, usage_source: str, store: str, rules
             spark.createDataFrame([(int(batch_id), as_of)], BATCH_CLOCK).write.mode("append").parquet(clock_path)
         (batch.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(usage_path))
-        streamed = spark.read.schema(schemas.DAILY_USAGE.add("batch_id", "long")).parquet(usage_path).drop("batch_id")
+        streamed = spark.read.schema(STREAMED_USAGE).parquet(usage_path).drop("batch_id")
         usage = streamed if base_usage is None else base_usage.unionByName(streamed)
         current = incidents.unionByName(sinks.read_if_present(spark, inc_path, schemas.ALERT_INCIDENTS))
         run_alert_check(usage, rules, current, accounts, projects, as_of, inc_path, outbox_path)
