@@ -59,3 +59,17 @@ def rule_threshold_text(is_relative: Column, threshold: Column | str,
                         percentage: Column | str) -> Column:
     """A rule's threshold as printed on cards: ``50.0%`` or ``$100.00``."""
     return F.when(is_relative, ratio_text(percentage, 1)).otherwise(money_text(threshold))
+
+
+def cents_long(c: Column | str) -> Column:
+    """A cost in whole cents as a ``long`` (rounded half up), for fast exact sums.
+
+    Long sums stay in fixed-width aggregation buffers; decimal sums above 18
+    digits of precision fall back to big-decimal arithmetic.
+    """
+    return (F.round(_col(c).cast(EXACT), 2) * F.lit(100)).cast("long")
+
+
+def from_cents(c: Column | str) -> Column:
+    """Whole cents back to ``decimal(18,2)``, exactly."""
+    return (_col(c).cast("decimal(20,0)") / F.lit(100)).cast(MONEY)

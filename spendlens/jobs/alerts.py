@@ -59,9 +59,11 @@ def account_project_daily_costs(spark: SparkSession, data_dir: str) -> DataFrame
 
 def project_alert_account(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
     """The account each (project rule, project) is attributed to."""
-    ev = _evaluation(Tables(spark, data_dir), as_of, suppress=False)
-    return ev.attributed.select("alert_config_id", F.col("entity_id").alias("project_id"),
-                                "billing_account_id")
+    t = Tables(spark, data_dir)
+    scan = A.plan_rule_scan(_windows(t, as_of))
+    restricted = A.restrict_targets(A.scope_usage(t.usage, scan))
+    return A.project_alert_account(restricted, scan).select(
+        "alert_config_id", F.col("entity_id").alias("project_id"), "billing_account_id")
 
 
 def _breaches(t: Tables, as_of):

@@ -9,7 +9,7 @@ from spendlens.jobs.common import SNAPSHOT_AS_OF, Tables
 from spendlens.operators import notify as N
 from spendlens.operators.incidents import open_incidents as _open, append_incidents
 from spendlens.plans.alert_check import evaluate_and_render, run_alert_check
-from spendlens.session import work_dir
+from spendlens.session import materialize, work_dir
 from spendlens.sources import schemas, sinks
 
 
@@ -45,7 +45,7 @@ def build_outbox(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> Da
 def open_incidents(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
     """The incident table after appending one pending incident per alert."""
     t = Tables(spark, data_dir)
-    rendered = _rendered(t, as_of).checkpoint(eager=True)
+    rendered = materialize(_rendered(t, as_of))
     nxt = append_incidents(t.incidents, _open(rendered, as_of))
     return nxt.select("alert_config_id", "project_id", "billing_account_id", "cost", "threshold",
                       "usage_date", "status", "created_at")

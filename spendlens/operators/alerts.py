@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import as_timestamp
+from spendlens.functions.money import cents_long, from_cents
 from spendlens.sources.readers import dedupe_project_info
 
 RULE_KEY = ["alert_config_id", "check_date"]
@@ -70,10 +71,13 @@ def plan_rule_scan(windows: DataFrame) -> RuleScan:
     rule table. The bounds become literal date filters on usage, which prune
     its partitions; the count decides whether the rule side is broadcast.
     """
-    live = windows.where(F.col("scan_start") <= F.col("end_date"))
-    rules = (live.groupBy(*RULE_ATTRS)
-             .agg(F.first("targets").alias("targets"), F.min("scan_start").alias("first_day"),
-                  F.max("end_date").alias("last_day")))
+    # Every check shifts a rule's window by whole days, so the union of its scans
+    # runs from the first check's scan start to the last check's end: read it
+    # off the first check's row instead of aggregating over checks.
+    first = windows.where((F.col("check_date") == F.col("first_check"))
+                          & (F.col("scan_start") <= F.col("end_date")))
+    rules = first.select(*RULE_ATTRS, "targets", F.col("scan_start").alias("first_day"),
+                         F.date_add(F.col("end_date"), F.datediff("last_check", "first_check")).alias("last_day"))
     days = rules.select(*RULE_ATTRS, "targets", "last_day",
                         F.explode(F.sequence("first_day", "last_day")).alias("_day"))
     row = days.agg(F.min("_day"), F.max("_day"), F.count(F.lit(1))).first()
@@ -114,32 +118,39 @@ def entity_days(restricted: DataFrame) -> DataFrame:
 
     Account rules drop pairs without an account. Each pair contributes its cost
     to its own day and, for growth rules, its cost as history to ``day + lag``.
-    ``cost`` is NULL on a day that only has history. ``day_account`` is the
-    greatest non-empty account of a project that day, for attributing project
-    alerts. One aggregation, with partial sums before the shuffle.
+    ``cost`` is NULL on a day that only has history. Costs are whole cents
+    (``long``): one hash aggregation, with partial sums before the shuffle.
     """
     p = restricted.where(~F.col("is_billing")
                          | (F.col("entity_id").isNotNull() & (F.col("entity_id") != "")))
-    money = F.col("cost").cast("decimal(18,2)")
-    acct = F.col("billing_account_id")
-    own = F.struct(
-        F.col("usage_date").alias("day"),
-        money.alias("cur"),
-        F.lit(None).cast("decimal(18,2)").alias("hist"),
-        F.when(~F.col("is_billing") & acct.isNotNull() & (acct != ""), acct).alias("acct"))
+    c = cents_long("cost")
+    own = F.struct(F.col("usage_date").alias("day"), c.alias("cur"), F.lit(None).cast("long").alias("hist"))
     shifted_day = F.date_add(F.col("usage_date"), F.col("lag_days"))
     shifted = F.when(
         F.col("is_relative") & (shifted_day <= F.col("last_day")),
-        F.struct(shifted_day.alias("day"),
-                 F.lit(None).cast("decimal(18,2)").alias("cur"),
-                 money.alias("hist"),
-                 F.lit(None).cast("string").alias("acct")))
+        F.struct(shifted_day.alias("day"), F.lit(None).cast("long").alias("cur"), c.alias("hist")))
     rows = (p.select("alert_config_id", "entity_id", F.explode(F.array(own, shifted)).alias("e"))
             .where(F.col("e").isNotNull()))
     return (rows.groupBy("alert_config_id", "entity_id", F.col("e.day").alias("usage_date"))
-            .agg(F.sum("e.cur").alias("cost"),
-                 F.sum("e.hist").alias("history_cost"),
-                 F.max("e.acct").alias("day_account")))
+            .agg(F.sum("e.cur").alias("cost_cents"), F.sum("e.hist").alias("history_cents")))
+
+
+def _tests(d: DataFrame) -> tuple:
+    """Breach tests on placed entity-days (cents), and the published values."""
+    cost0 = F.coalesce(F.col("cost_cents"), F.lit(0).cast("long"))
+    hist = F.col("history_cents")
+    absolute = (~F.col("is_relative") & F.col("cost_cents").isNotNull()
+                & (F.col("cost_cents") > F.col("threshold_dec") * 100))
+    relative = (F.col("is_relative") & (hist > 0) & F.col("ratio_dec").isNotNull()
+                & ((cost0 - hist) > F.col("ratio_dec") * hist))
+    rel = F.col("is_relative")
+    values = {
+        "cost": F.when(rel, cost0).otherwise(F.col("cost_cents")),
+        "history_date": F.when(rel, F.date_sub(F.col("usage_date"), F.col("lag_days"))),
+        "history_cost": F.when(rel, hist),
+        "change_ratio": F.when(rel, F.try_divide(cost0 - hist, hist).cast("double")),
+    }
+    return absolute | relative, values
 
 
 def _in_windows(days: DataFrame, scan: RuleScan, lo: str, hi: str, cols: list[str]) -> DataFrame:
@@ -154,26 +165,16 @@ def breaches(days: DataFrame, scan: RuleScan) -> DataFrame:
 
     Threshold rules: the day's cost is strictly above the threshold, each day
     alone. Growth rules: history > 0 and ``cost − history > ratio × history``
-    in exact decimals (a missing day costs 0; a NULL ratio never fires).
+    exactly (a missing day costs 0; a NULL ratio never fires).
     """
     d = _in_windows(days, scan, "start_date", "end_date",
                     ["start_date", "end_date", "is_billing", "is_relative", "lag_days", "threshold_dec",
                      "ratio_dec"])
-    cost0 = F.coalesce(F.col("cost"), F.lit(0).cast("decimal(18,2)"))
-    hist = F.col("history_cost")
-    absolute = (~F.col("is_relative") & F.col("cost").isNotNull()
-                & (F.col("cost") > F.col("threshold_dec")))
-    relative = (F.col("is_relative") & (hist > 0) & F.col("ratio_dec").isNotNull()
-                & ((cost0 - hist) > F.col("ratio_dec") * hist))
-    out = d.where(absolute | relative)
-    return out.select(
+    hit, v = _tests(d)
+    return d.where(hit).select(
         *ALERT_KEY, "is_billing", "is_relative", "usage_date",
-        F.when(F.col("is_relative"), cost0).otherwise(F.col("cost")).cast("decimal(18,2)").alias("cost"),
-        F.when(F.col("is_relative"), F.date_sub(F.col("usage_date"), F.col("lag_days"))).alias("history_date"),
-        F.when(F.col("is_relative"), hist).cast("decimal(18,2)").alias("history_cost"),
-        F.when(F.col("is_relative"),
-               F.try_divide(cost0 - hist, hist).cast("double")).alias("change_ratio"),
-    )
+        from_cents(v["cost"]).alias("cost"), v["history_date"].alias("history_date"),
+        from_cents(v["history_cost"]).alias("history_cost"), v["change_ratio"].alias("change_ratio"))
 
 
 def latest_breach(found: DataFrame) -> DataFrame:
@@ -191,19 +192,66 @@ def latest_breach(found: DataFrame) -> DataFrame:
                  F.max("is_relative").alias("is_relative")))
 
 
-def project_alert_account(days: DataFrame, scan: RuleScan) -> DataFrame:
-    """The account a project alert is attributed to, per check.
+def project_alert_account(restricted: DataFrame, scan: RuleScan) -> DataFrame:
+    """The account each (project rule, check, project) is attributed to.
+
+    Over every usage row the rule read for that check, history days included:
+    the greatest (day, account) among non-empty accounts; NULL when there is
+    none. One row per (rule, check, project) with usage in the scan.
+    """
+    p = restricted.where(~F.col("is_billing")).select("alert_config_id", "entity_id", "usage_date",
+                                                        "billing_account_id")
+    d = _in_windows(p, scan, "scan_start", "end_date", ["scan_start", "end_date"])
+    acct = F.col("billing_account_id")
+    return (d.groupBy(*ALERT_KEY)
+            .agg(F.max(F.when(acct.isNotNull() & (acct != ""), F.struct(F.col("usage_date"), acct))).alias("a"))
+            .select(*ALERT_KEY, F.col("a.billing_account_id").alias("billing_account_id")))
+
+
+def alert_accounts(alerts: DataFrame, usage: DataFrame, scan: RuleScan) -> DataFrame:
+    """``project_alert_account`` for alerting projects only.
 
-    Over every day a project rule read for that check, history days included:
-    the greatest (day, account) among non-empty accounts; NULL when there is none.
+    The alerts are few, so they are joined to the pruned usage on the project;
+    only the alerted projects' rows are aggregated.
     """
-    own = days.where(F.col("cost").isNotNull())
-    d = _in_windows(own, scan, "scan_start", "end_date", ["scan_start", "end_date", "is_billing"])
-    return (d.where(~F.col("is_billing"))
-            .groupBy(*ALERT_KEY)
-            .agg(F.max(F.when(F.col("day_account").isNotNull(),
-                              F.struct(F.col("usage_date"), F.col("day_account")))).alias("a"))
-            .select(*ALERT_KEY, F.col("a.day_account").alias("billing_account_id")))
+    a = (alerts.where(F.col("dimension") == "project")
+         .join(scan.small(scan.windows.select(*RULE_KEY, "scan_start", "end_date",
+                                              F.col("service_description").alias("_svc"))), RULE_KEY)
+         .select(*ALERT_KEY, "scan_start", "end_date", "_svc"))
+    u = (usage.where(F.col("usage_date").between(F.lit(scan.first_day), F.lit(scan.last_day))
+                     if not scan.empty else F.lit(False))
+         .where(F.col("billing_account_id").isNotNull() & (F.col("billing_account_id") != ""))
+         .select("project_id", "billing_account_id", "service_description", "usage_date"))
+    cond = ((u["project_id"] == a["entity_id"]) & u["usage_date"].between(a["scan_start"], a["end_date"])
+            & (a["_svc"].isNull() | (u["service_description"] == a["_svc"])))
+    found = (u.join(a, cond, "inner").groupBy(*ALERT_KEY)
+             .agg(F.max(F.struct("usage_date", "billing_account_id")).alias("a"))
+             .select(*ALERT_KEY, F.col("a.billing_account_id").alias("billing_account_id")))
+    return a.select(*ALERT_KEY).join(found, ALERT_KEY, "left")
+
+
+def summarize_checks(days: DataFrame, scan: RuleScan) -> DataFrame:
+    """The latest breach per (rule, check date, entity), in one hash aggregation.
+
+    Entity-days are placed in every check whose window holds them; the day
+    kept is the most recent breaching one, not the costliest.
+    """
+    d = _in_windows(days, scan, "start_date", "end_date",
+                    ["start_date", "end_date", "is_billing", "is_relative", "lag_days", "threshold_dec",
+                     "ratio_dec"])
+    hit, v = _tests(d)
+    found = d.where(hit)
+    day = F.col("usage_date")
+    out = found.groupBy(*ALERT_KEY).agg(
+        F.max(day).alias("usage_date"),
+        F.max_by(v["cost"], day).alias("_c"),
+        F.max_by(v["history_date"], day).alias("history_date"),
+        F.max_by(v["history_cost"], day).alias("_h"),
+        F.max_by(v["change_ratio"], day).alias("change_ratio"),
+        F.max("is_billing").alias("is_billing"),
+        F.max("is_relative").alias("is_relative"))
+    return out.select(*ALERT_KEY, "usage_date", from_cents("_c").alias("cost"), "history_date",
+                      from_cents("_h").alias("history_cost"), "change_ratio", "is_billing", "is_relative")
 
 
 def dimension_name(is_billing) -> F.Column:
@@ -232,7 +280,7 @@ def suppress_pending(alerts: DataFrame, incidents: DataFrame, as_of, hours: int
     keys = (incident_keys(incidents)
             .where((F.col("status") == "pending")
                    & (F.col("created_at") >= F.lit(since).cast("timestamp_ntz")))
-            .select("alert_config_id", "dimension", "entity_id").distinct())
+            .select("alert_config_id", "dimension", "entity_id"))
     return alerts.join(keys, ["alert_config_id", "dimension", "entity_id"], "left_anti")
 
 
@@ -245,7 +293,7 @@ def suppress_handled(alerts: DataFrame, incidents: DataFrame, as_of, days: int =
     handled = (incidents
                .where((F.col("status") == "handled") & F.col("project_id").isNotNull()
                       & (F.col("handled_at") >= F.lit(since).cast("timestamp_ntz")))
-               .select(F.col("project_id").alias("entity_id")).distinct()
+               .select(F.col("project_id").alias("entity_id"))
                .withColumn("dimension", F.lit("project")))
     return alerts.join(handled, ["dimension", "entity_id"], "left_anti")
 
@@ -328,7 +376,16 @@ class Evaluation:
     days: DataFrame
     candidates: DataFrame
     alerts: DataFrame
-    attributed: DataFrame
+    usage: DataFrame
+
+    @property
+    def attributed(self) -> DataFrame:
+        """Attributed accounts of the project alerts (see ``alert_accounts``)."""
+        return alert_accounts(self.alerts, self.usage, self.scan)
+
+    def attributed_for(self, alerts: DataFrame) -> DataFrame:
+        """Attributed accounts for an already computed alert table."""
+        return alert_accounts(alerts, self.usage, self.scan)
 
 
 def evaluate_alerts(usage: DataFrame, windows: DataFrame, incidents: DataFrame | None,
@@ -342,11 +399,11 @@ def evaluate_alerts(usage: DataFrame, windows: DataFrame, incidents: DataFrame |
     scan = plan_rule_scan(windows)
     pairs = restrict_targets(scope_usage(usage, scan))
     days = entity_days(pairs)
-    cand = latest_breach(breaches(days, scan)).withColumn("dimension", dimension_name(F.col("is_billing")))
+    cand = summarize_checks(days, scan).withColumn("dimension", dimension_name(F.col("is_billing")))
     alerts = cand
     if incidents is not None:
         alerts = suppress_handled(suppress_pending(cand, incidents, as_of), incidents, as_of)
-    return Evaluation(scan, days, cand, alerts, project_alert_account(days, scan))
+    return Evaluation(scan, days, cand, alerts, usage)
 
 
 ALERT_OUTPUT = ["alert_config_id", "dimension", "entity_id", "usage_date", "cost",

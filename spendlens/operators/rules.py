@@ -88,6 +88,8 @@ def rule_windows(rules: DataFrame, as_of=None, check_dates=None) -> DataFrame:
     return w.select(
         F.col("id").alias("alert_config_id"),
         "check_date",
+        F.lit(min(dates)).alias("first_check"),
+        F.lit(max(dates)).alias("last_check"),
         "alert_name", "dimension", "alert_type", "service_description",
         "threshold", "threshold_percentage", "comparison_window",
         "email", "webhook_url",

@@ -20,6 +20,7 @@ from spendlens.operators import alerts as A
 from spendlens.operators import notify as N
 from spendlens.operators.incidents import INCIDENT_COLUMNS, open_incidents
 from spendlens.operators.rules import rule_windows
+from spendlens.session import materialize
 
 RULE_ATTRS = ["alert_name", "service_description", "threshold", "threshold_percentage",
               "email", "webhook_url", "start_date", "end_date"]
@@ -29,10 +30,14 @@ def render_alerts(ev: A.Evaluation, usage: DataFrame, accounts: DataFrame, proje
                   labels: dict | None = None) -> DataFrame:
     """Alerts with their rule, enrichment, display values and card."""
     w = ev.scan.small(ev.scan.windows.select(*A.RULE_KEY, *RULE_ATTRS))
-    a = ev.alerts.join(w, A.RULE_KEY)
-    a = A.enrich_alerts(a, ev.attributed, accounts, projects)
+    # The alert table is small (at most one row per rule and entity) and feeds
+    # the cards, the top projects and the enrichment: compute it once.
+    plain = materialize(ev.alerts)
+    attributed = materialize(ev.attributed_for(plain))
+    a = plain.join(w, A.RULE_KEY)
+    a = A.enrich_alerts(a, attributed, accounts, projects)
     a = N.alert_values(a)
-    lines = N.top_project_lines(A.account_top_projects(ev.alerts, usage, ev.scan))
+    lines = N.top_project_lines(A.account_top_projects(plain, usage, ev.scan))
     a = a.join(lines, A.ALERT_KEY, "left")
     a = N.project_card(a, labels).withColumnRenamed("card", "_project_card")
     a = N.account_card(a, labels)
@@ -63,13 +68,13 @@ def run_alert_check(usage: DataFrame, rules: DataFrame, incidents: DataFrame, ac
     and messages overwrite this check's partition of ``outbox_path``.
     """
     _, rendered = evaluate_and_render(usage, rules, incidents, accounts, projects, as_of, labels)
-    rendered = rendered.checkpoint(eager=True)
+    rendered = materialize(rendered)
     check_time = as_timestamp(as_of).strftime("%Y-%m-%dT%H:%M:%S")
     outbox = N.build_outbox(rendered).withColumn("check_time", F.lit(check_time))
     (outbox.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("check_time").parquet(outbox_path))
     new = open_incidents(rendered, as_of)
     fresh = new.join(incidents.select("id"), "id", "left_anti").select(INCIDENT_COLUMNS)
-    fresh = fresh.checkpoint(eager=True)
+    fresh = materialize(fresh)
     fresh.withColumn("cost", F.col("cost").cast("double")).write.mode("append").parquet(incidents_path)
     return CheckResult(rendered, fresh, outbox)

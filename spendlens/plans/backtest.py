@@ -48,7 +48,7 @@ def replay_alert_history(spark: SparkSession, usage: DataFrame, rules: DataFrame
     windows = rule_windows(rules, check_dates=dates)
     scan = A.plan_rule_scan(windows)
     days = A.entity_days(A.restrict_targets(A.scope_usage(usage, scan)))
-    cand = (A.latest_breach(A.breaches(days, scan))
+    cand = (A.summarize_checks(days, scan)
             .withColumn("dimension", A.dimension_name(F.col("is_billing")))
             .select(*A.ALERT_KEY, "dimension", "usage_date", "cost"))
 

@@ -65,3 +65,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Computes ``df`` once and cuts its lineage with a reliable checkpoint.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    rather than once for the count and again for the write; the result reads
+    from the shared checkpoint folder and survives the loss of executors.
+    """
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
