@@ -88,3 +88,17 @@ WHERE s.stored_cost IS DISTINCT FROM f.fresh_cost"""
 
 LIST_SYNC_RUNS_SQL = """
 SELECT * FROM sync_logs ORDER BY created_at DESC NULLS LAST, id DESC LIMIT 100"""
+
+RECORD_SYNC_RUN_SQL = f"""WITH {_ITEMS}, {_rollup('2025-12-01', '2025-12-31', 5)}
+SELECT * FROM sync_logs
+UNION ALL
+SELECT (SELECT max(id) + 1 FROM sync_logs), 'manual', DATE '2025-12-01', DATE '2025-12-31', 'success',
+       CAST((SELECT count(*) FROM rollup) AS INTEGER), NULL,
+       TIMESTAMP '2026-01-01 12:00:00', TIMESTAMP '2026-01-01 12:05:00'"""
+
+STREAM_DAILY_USAGE_SQL = f"""
+SELECT project.id AS project_id, billing_account_id, service.description AS service_description,
+       {_DAY} AS usage_date, currency, CAST(round(sum(CAST(cost AS DECIMAL(38,6))), 2) AS DECIMAL(18,2)) AS cost
+FROM billing_export
+WHERE project.id IS NOT NULL AND export_time <= usage_end_time + INTERVAL 5 DAY
+GROUP BY ALL"""

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from spendlens.jobs.common import SNAPSHOT_AS_OF, Tables
 from spendlens.operators import notify as N
-from spendlens.operators.incidents import open_incidents as _open, append_incidents
 from spendlens.plans.alert_check import evaluate_and_render, run_alert_check
-from spendlens.session import materialize, work_dir
+from spendlens.session import work_dir
 from spendlens.sources import schemas, sinks
 
 
@@ -42,13 +41,20 @@ def build_outbox(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> Da
     return out.select("alert_config_id", "entity_id", "channel", "target", "message")
 
 
-def open_incidents(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
-    """The incident table after appending one pending incident per alert."""
+def open_incidents(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF,
+                   store: str | None = None) -> DataFrame:
+    """The incident table after a check appended one pending incident per alert.
+
+    Alerts are materialized before anything is appended; the new incidents are
+    written under ``store`` next to the stored table.
+    """
     t = Tables(spark, data_dir)
-    rendered = materialize(_rendered(t, as_of))
-    nxt = append_incidents(t.incidents, _open(rendered, as_of))
-    return nxt.select("alert_config_id", "project_id", "billing_account_id", "cost", "threshold",
-                      "usage_date", "status", "created_at")
+    store = store or work_dir(spark, "open-incidents")
+    alert_check(spark, data_dir, as_of, store=store)
+    appended = sinks.read_if_present(spark, f"{store}/incidents", schemas.ALERT_INCIDENTS)
+    return t.incidents.unionByName(appended).select(
+        "alert_config_id", "project_id", "billing_account_id", "cost", "threshold", "usage_date", "status",
+        "created_at")
 
 
 def alert_check(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF,

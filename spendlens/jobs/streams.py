@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.jobs.common import SNAPSHOT_AS_OF, Tables
+from spendlens.plans.sync import seed_usage_store
 from spendlens.session import work_dir
 from spendlens.sources import schemas, sinks
 from spendlens.streaming import alerts as SA
@@ -13,11 +14,17 @@ from spendlens.streaming import usage as SU
 
 def stream_daily_usage(spark: SparkSession, data_dir: str, lateness_days: int = 5,
                        store: str | None = None) -> DataFrame:
-    """Streams the billing export through the live rollup; returns the final rollup."""
-    Tables(spark, data_dir)
-    store = store or work_dir(spark, "stream-usage")
+    """Streams the billing export through the live rollup; returns the final rollup.
+
+    Each micro-batch also merges its revised days into a stored daily-usage
+    table (a copy of the given one unless ``store`` already holds one).
+    """
+    t = Tables(spark, data_dir)
+    if store is None:
+        store = work_dir(spark, "stream-usage")
+        seed_usage_store(t.usage, f"{store}/daily_usage")
     q = SU.stream_daily_usage(spark, data_dir, f"{store}/rollup", f"{store}/checkpoint", lateness_days,
-                              file_glob="billing_export.parquet")
+                              file_glob="billing_export.parquet", usage_store=f"{store}/daily_usage")
     q.awaitTermination()
     return SU.read_rollup(spark, f"{store}/rollup")
 

@@ -12,6 +12,8 @@ history; no unbounded state is kept in executors.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,8 +31,12 @@ def counted_items(items: DataFrame, lateness_days: int = 5) -> DataFrame:
 
 
 def merge_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, partials_path: str,
-                      rollup_path: str) -> None:
-    """Folds one micro-batch of counted line items into the rollup table."""
+                      rollup_path: str, usage_store: str | None = None) -> None:
+    """Folds one micro-batch of counted line items into the rollup table.
+
+    With ``usage_store``, the revised totals of the touched days are also
+    merged into that stored daily-usage table (keyed without currency).
+    """
     partial = (batch.groupBy(*ROLLUP_KEY).agg(F.sum(exact("cost")).alias("cost_exact"))
                .withColumn("batch_id", F.lit(int(batch_id))))
     partial = partial.persist()
@@ -45,11 +51,18 @@ def merge_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, part
     totals = (spark.read.parquet(partials_path).where(F.col("usage_date").isin(days))
               .groupBy(*ROLLUP_KEY).agg(cents(F.sum("cost_exact")).alias("cost")))
     sinks.overwrite_partitions(totals, rollup_path, "usage_date")
+    if usage_store:
+        from spendlens.plans.sync import merge_into_store
+
+        revised = spark.read.schema(ROLLUP_SCHEMA).parquet(rollup_path).where(F.col("usage_date").isin(days))
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        merge_into_store(spark, usage_store, revised, now, usage_store.rstrip("/") + "-staging")
 
 
 def stream_daily_usage(spark: SparkSession, source_dir: str, rollup_path: str, checkpoint_path: str,
                        lateness_days: int = 5, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, file_glob: str | None = None) -> StreamingQuery:
+                       available_now: bool = True, file_glob: str | None = None,
+                       usage_store: str | None = None) -> StreamingQuery:
     """Starts the streaming rollup from a folder of billing-export files.
 
     ``file_glob`` limits the files read from ``source_dir`` (for example one
@@ -67,7 +80,7 @@ def stream_daily_usage(spark: SparkSession, source_dir: str, rollup_path: str, c
     partials = checkpoint_path.rstrip("/") + "/partials"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_micro_batch(spark, batch, batch_id, partials, rollup_path)
+        merge_micro_batch(spark, batch, batch_id, partials, rollup_path, usage_store)
 
     writer = (items.writeStream.foreachBatch(each)
               .option("checkpointLocation", checkpoint_path.rstrip("/") + "/progress"))
