@@ -112,3 +112,68 @@ SELECT pd.usage_date, pd.project_id, pd.cost FROM pd JOIN peaks USING (project_i
 EXPORT_ACCOUNTS_SQL = """
 SELECT billing_account_id, display_name, coalesce(strftime(last_updated, '%Y-%m-%d %H:%M:%S'), '-') AS last_updated
 FROM billing_accounts"""
+
+
+def _summary(rows_cte: str, names: bool) -> str:
+    cols = ("CASE WHEN pi.project_id IS NULL THEN 'Unknown' ELSE pi.p[1] END AS customer_name, "
+            "CASE WHEN pi.project_id IS NULL THEN 'Unknown' ELSE pi.p[2] END AS sales_rep, ") if names else ""
+    joins = ("LEFT JOIN (SELECT project_id, min((customer_name, sales_rep)) AS p FROM project_info "
+             "GROUP BY project_id) pi ON pi.project_id = s.project_id") if names else ""
+    tail = ", s.total_cost AS cost" if names else ""
+    return f"""WITH {rows_cte},
+firsts AS (
+  SELECT project_id,
+         arg_min((billing_account_id, currency), (usage_date, billing_account_id IS NULL, billing_account_id,
+                                                  currency IS NULL, currency)) AS f
+  FROM rows GROUP BY project_id
+),
+s AS (
+  SELECT p.project_id, f.f[1] AS billing_account_id, f.f[2] AS currency,
+         (SELECT map_from_entries(list((strftime(d.usage_date, '%Y-%m-%d'), d.cost)))
+          FROM pd d WHERE d.project_id = p.project_id) AS daily_costs,
+         p.total_cost
+  FROM peaks p JOIN firsts f USING (project_id) WHERE p.peak >= 0
+)
+SELECT s.project_id, s.billing_account_id,
+       CASE WHEN a.billing_account_id IS NULL THEN 'Unknown' ELSE a.display_name END AS billing_name,
+       {cols}s.currency, s.daily_costs, s.total_cost{tail}
+FROM s LEFT JOIN billing_accounts a ON a.billing_account_id = s.billing_account_id {joins}"""
+
+
+def _trend(rows_cte: str) -> str:
+    return f"""WITH {rows_cte},
+q AS (SELECT pd.*, greatest(peaks.peak, 0) >= 0 AS ok FROM pd JOIN peaks USING (project_id)),
+cur AS (
+  SELECT usage_date, arg_min(currency, (billing_account_id IS NULL, billing_account_id, currency IS NULL, currency))
+         AS currency
+  FROM rows GROUP BY usage_date
+)
+SELECT q.usage_date, cur.currency,
+       map_from_entries(list((q.project_id, q.cost)) FILTER (WHERE q.ok)) AS project_costs,
+       CAST(coalesce(sum(q.cost) FILTER (WHERE q.ok), 0) AS DECIMAL(18,2)) AS cost
+FROM q JOIN cur USING (usage_date) GROUP BY q.usage_date, cur.currency"""
+
+
+_EXPORT_DAY = "CAST(timezone('America/Los_Angeles', usage_start_time) AS DATE)"
+
+
+def _export_rows(by_account: bool) -> str:
+    acct = "billing_account_id" if by_account else "CAST(NULL AS VARCHAR)"
+    keys = "project.id, billing_account_id, usage_date, currency" if by_account else "project.id, usage_date, currency"
+    return f"""
+rows AS (
+  SELECT project.id AS project_id, {acct} AS billing_account_id, {_EXPORT_DAY} AS usage_date, currency,
+         CAST(round(sum(CAST(cost AS DECIMAL(38,6))), 2) AS DECIMAL(18,2)) AS c
+  FROM billing_export
+  WHERE project.id IS NOT NULL AND partition_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' + 5
+    AND {_EXPORT_DAY} BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
+  GROUP BY {keys}
+),
+pd AS (SELECT project_id, usage_date, CAST(sum(c) AS DECIMAL(18,2)) AS cost FROM rows GROUP BY ALL),
+peaks AS (SELECT project_id, max(cost) AS peak, CAST(sum(cost) AS DECIMAL(18,2)) AS total_cost FROM pd GROUP BY ALL)"""
+
+
+USAGE_SUMMARY_SQL = _summary(_rows("2025-07-01", "2025-12-31"), names=True)
+USAGE_TREND_SQL = _trend(_rows("2025-07-01", "2025-12-31"))
+USAGE_SUMMARY_FROM_EXPORT_SQL = _summary(_export_rows(True), names=False)
+USAGE_TREND_FROM_EXPORT_SQL = _trend(_export_rows(False))
