@@ -49,12 +49,3 @@ def as_timestamp(value) -> dt.datetime:
 def utc_date(as_of) -> dt.date:
     """The UTC calendar date of a check time."""
     return as_timestamp(as_of).date()
-
-
-def date_lit(value) -> Column:
-    return F.lit(as_date(value))
-
-
-def ts_lit(value) -> Column:
-    """A naive UTC timestamp literal (``timestamp_ntz``)."""
-    return F.lit(as_timestamp(value)).cast("timestamp_ntz")

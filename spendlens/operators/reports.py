@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import as_date, day_text
+from spendlens.functions.dates import as_date, day_text, utc_date
 from spendlens.functions.money import cents
 from spendlens.sources.readers import dedupe_project_info
 
@@ -220,7 +220,6 @@ def reconcile_totals(rows: DataFrame, summary: DataFrame, trend: DataFrame) -> D
 
 def default_range(as_of, start=None, end=None) -> tuple[dt.date, dt.date]:
     """Report range defaults: end is the UTC day before ``as_of``, start is end."""
-    from spendlens.functions.dates import utc_date
     end = as_date(end) if end else utc_date(as_of) - dt.timedelta(days=1)
     start = as_date(start) if start else end
     return start, end

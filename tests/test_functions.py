@@ -32,3 +32,11 @@ def test_display_text(spark):
     row = df.select(money_text("c"), ratio_text("r"), growth_text("cur", "h"), growth_text("low", "h"),
                     money_text(F.lit(-5.0))).first()
     assert tuple(row) == ("$1200.00", "50.0%", "+60.00%", "-10.00%", "$-5.00")
+
+
+def test_report_range_defaults():
+    from spendlens.operators.reports import default_range
+
+    assert default_range("2024-01-31 00:30:00") == (dt.date(2024, 1, 30), dt.date(2024, 1, 30))
+    assert default_range("2024-01-31 12:00:00", start="2024-01-01") == (dt.date(2024, 1, 1), dt.date(2024, 1, 30))
+    assert default_range("2024-01-31", "2023-12-01", "2023-12-31") == (dt.date(2023, 12, 1), dt.date(2023, 12, 31))
