@@ -27,8 +27,12 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replaces only the partitions present in ``df``; all others stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replaces only the partitions present in ``df``; all others stay.
+
+    Rows are rebalanced by the partition column first: adaptive execution
+    merges small partitions into few files and splits a skewed one.
+    """
+    (df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 

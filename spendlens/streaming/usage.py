@@ -44,7 +44,8 @@ def merge_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, part
         days = [r[0] for r in partial.select("usage_date").distinct().collect()]
         if not days:
             return
-        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (partial.hint("rebalance", "usage_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("usage_date", "batch_id").parquet(partials_path))
     finally:
         partial.unpersist()
