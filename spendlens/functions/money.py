@@ -43,16 +43,22 @@ def ratio_text(c: Column | str, scale: int = 1) -> Column:
     return F.concat(pct.cast(f"decimal(20,{scale})").cast("string"), F.lit("%"))
 
 
+def half_up_quotient(num: Column, den: Column) -> Column:
+    """``num / den`` rounded half away from zero, for ``long`` num and positive ``long`` den."""
+    return F.signum(num).cast("long") * F.call_function("div", F.abs(num) * 2 + den, den * 2)
+
+
 def growth_text(cost: Column | str, history: Column | str) -> Column:
     """Signed growth of ``cost`` over ``history``: ``+60.00%``.
 
-    Computed from the exact amounts, rounded half up to two decimals.
+    Computed exactly from whole cents and rounded half up to two decimals
+    (a rounded decimal quotient rounded again could go wrong on near-ties).
     """
-    diff = exact(cost) - exact(history)
-    pct = F.try_divide(diff * F.lit(100), exact(history))
-    rounded = F.round(F.abs(pct), 2).cast("decimal(28,2)").cast("string")
+    diff = cents_long(cost) - cents_long(history)
+    hundredths = half_up_quotient(F.abs(diff) * 10000, cents_long(history))
+    pct = (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(20,2)").cast("string")
     sign = F.when(diff < 0, F.lit("-")).otherwise(F.lit("+"))
-    return F.concat(sign, rounded, F.lit("%"))
+    return F.when(cents_long(history) > 0, F.concat(sign, pct, F.lit("%")))
 
 
 def rule_threshold_text(is_relative: Column, threshold: Column | str,

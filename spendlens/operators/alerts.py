@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import as_timestamp
-from spendlens.functions.money import cents_long, from_cents
+from spendlens.functions.money import cents_long, from_cents, half_up_quotient
 from spendlens.sources.readers import dedupe_project_info
 
 RULE_KEY = ["alert_config_id", "check_date"]
@@ -319,14 +319,17 @@ def account_top_projects(alerts: DataFrame, usage: DataFrame, scan: RuleScan, k:
                    .agg(F.sum(F.col("cost").cast("decimal(18,2)")).alias("pcost")))
     w = Window.partitionBy(*RULE_KEY, "_acct").orderBy(F.desc("pcost"), F.asc("project_id"))
     ranked = per_project.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    positive = F.col("_alert_cost") > 0
-    exact_share = F.when(positive, F.col("pcost") * 100 / F.col("_alert_cost"))
+    positive = F.coalesce(F.col("_alert_cost") > 0, F.lit(False))
+    share = F.col("pcost").cast("double") * 100 / F.col("_alert_cost").cast("double")
+    # Tenths of a percent, rounded half away from zero exactly on whole cents.
+    num = cents_long("pcost") * 1000
+    den = cents_long("_alert_cost")
+    tenths = half_up_quotient(num, den)
     return ranked.select(
         *RULE_KEY, F.col("_acct").alias("billing_account_id"), F.col("rank").cast("int").alias("rank"),
         "project_id", F.col("pcost").cast("decimal(18,2)").alias("cost"),
-        F.coalesce(exact_share.cast("double"), F.lit(0.0)).alias("share_pct"),
-        F.coalesce(positive, F.lit(False)).alias("_alert_cost_pos"),
-        F.coalesce(exact_share, F.lit(0)).alias("_share_dec"))
+        F.when(positive, share).otherwise(F.lit(0.0)).alias("share_pct"),
+        F.when(positive, tenths).otherwise(F.lit(0).cast("long")).alias("_share_tenths"))
 
 
 # Labels for alerts whose account, account name or customer is unknown.

@@ -116,10 +116,9 @@ def project_card(alerts: DataFrame, labels: dict | None = None) -> DataFrame:
 
 def top_project_lines(top: DataFrame) -> DataFrame:
     """One text line per top project, collected per alert in rank order (at most k)."""
-    share = F.when(F.col("_alert_cost_pos"), F.round(F.col("_share_dec"), 1)).otherwise(F.lit(0))
+    share = (F.col("_share_tenths").cast("decimal(20,0)") / F.lit(10)).cast("decimal(20,1)")
     line = F.concat(F.lit("> "), F.col("rank").cast("string"), F.lit(". `"), F.col("project_id"),
-                    F.lit("` : **"), money_text("cost"), F.lit("** ("),
-                    share.cast("decimal(20,1)").cast("string"), F.lit("%)"))
+                    F.lit("` : **"), money_text("cost"), F.lit("** ("), share.cast("string"), F.lit("%)"))
     return (top.withColumn("_line", line)
             .groupBy("alert_config_id", "check_date", "billing_account_id")
             .agg(F.sort_array(F.collect_list(F.struct("rank", "_line"))).alias("_top"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 
 import duckdb
@@ -27,7 +28,7 @@ def _cell(x):
     if x is None:
         return None
     if isinstance(x, (float, decimal.Decimal)):
-        return round(float(x), 6)
+        return float(x)
     if isinstance(x, dt.datetime):
         return x.replace(tzinfo=None).isoformat()
     if isinstance(x, (list, tuple)):
@@ -37,14 +38,26 @@ def _cell(x):
     return str(x)
 
 
+def _order_key(row):
+    return tuple("" if v is None else (f"{v:.3f}" if isinstance(v, float) else str(v)) for v in row)
+
+
 def normalized(rows) -> list[tuple]:
-    out = [tuple(_cell(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple("" if v is None else str(v) for v in r))
+    return sorted((tuple(_cell(x) for x in r) for r in rows), key=_order_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same_rows(df, duck_rows) -> None:
+    """The rows are the same multiset; floats agree to a relative 1e-9."""
     a, b = normalized([tuple(r) for r in df.collect()]), normalized(duck_rows)
-    if a != b:
+    ok = len(a) == len(b) and all(len(x) == len(y) and all(_same(p, q) for p, q in zip(x, y))
+                                  for x, y in zip(a, b))
+    if not ok:
         sa, sb = set(a), set(b)
         raise AssertionError(f"{len(a)} vs {len(b)} rows; only Spark: {list(sa - sb)[:3]}; "
                              f"only SQL: {list(sb - sa)[:3]}")
