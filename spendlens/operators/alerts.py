@@ -28,8 +28,10 @@ RULE_KEY = ["alert_config_id", "check_date"]
 ALERT_KEY = RULE_KEY + ["entity_id"]
 DAY_KEY = ["alert_config_id", "entity_id", "usage_date"]
 
-# Rule-days above this many rows are joined with a shuffle instead of broadcast.
+# Rule-days above this many rows are joined with a salted shuffle instead of broadcast.
 MAX_BROADCAST_RULE_DAYS = 2_000_000
+# Upper bound on the salts of that shuffle (each salt repeats the rule side once).
+MAX_SALTS = 64
 
 BREACH_COLUMNS = ["alert_config_id", "entity_id", "usage_date", "cost",
                   "history_date", "history_cost", "change_ratio"]
@@ -59,9 +61,19 @@ class RuleScan:
     def empty(self) -> bool:
         return self.n_rule_days == 0
 
+    @property
+    def broadcastable(self) -> bool:
+        return self.n_rule_days <= MAX_BROADCAST_RULE_DAYS
+
     def small(self, df: DataFrame) -> DataFrame:
         """The rule side of a join, broadcast when its checked size allows."""
-        return F.broadcast(df) if self.n_rule_days <= MAX_BROADCAST_RULE_DAYS else df
+        return F.broadcast(df) if self.broadcastable else df
+
+    def salts(self, spark) -> int:
+        """Salts for the shuffled rule join: enough to give every task a share of each day."""
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        days = max(1, (self.last_day - self.first_day).days + 1) if not self.empty else 1
+        return max(1, min(MAX_SALTS, -(-partitions // days)))
 
 
 def plan_rule_scan(windows: DataFrame) -> RuleScan:
@@ -94,10 +106,22 @@ def scope_usage(usage: DataFrame, scan: RuleScan) -> DataFrame:
     """
     u = usage.where(F.col("usage_date").between(F.lit(scan.first_day), F.lit(scan.last_day))
                     if not scan.empty else F.lit(False))
-    r = scan.small(scan.rule_days.withColumnRenamed("service_description", "_rule_service"))
-    cond = ((u["usage_date"] == r["_day"])
-            & (r["_rule_service"].isNull() | (u["service_description"] == r["_rule_service"])))
-    return u.join(r, cond, "inner").drop("_day")
+    r = scan.rule_days.withColumnRenamed("service_description", "_rule_service")
+    if scan.broadcastable:
+        r = F.broadcast(r)
+        cond = u["usage_date"] == r["_day"]
+    else:
+        # Too many rule-days to broadcast: shuffle both sides, keyed by day and a
+        # salt. Each rule-day is repeated once per salt; each usage row takes
+        # one salt from a hash of its values (stable when a task is retried),
+        # so one busy day is spread over many tasks instead of one.
+        salts = scan.salts(u.sparkSession)
+        r = r.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        u = u.withColumn("_salt", F.pmod(F.xxhash64(*u.columns), F.lit(salts)).cast("int"))
+        cond = (u["usage_date"] == r["_day"]) & (u["_salt"] == r["_salt"])
+    cond = cond & (r["_rule_service"].isNull() | (u["service_description"] == r["_rule_service"]))
+    out = u.join(r, cond, "inner").drop("_day")
+    return out.drop("_salt") if not scan.broadcastable else out
 
 
 def restrict_targets(pairs: DataFrame) -> DataFrame:

@@ -45,3 +45,11 @@ def test_plan_size_does_not_grow_with_rules(spark):
         return len([line for line in plan_of(ev.alerts).splitlines() if re.match(r"^\(\d+\) ", line)])
 
     assert size(7) == size(1000)
+
+
+def test_shuffled_rule_join_gives_the_same_alerts(spark, sf001, monkeypatch):
+    expected = sorted(map(tuple, alerts.evaluate_alerts(spark, sf001).collect()))
+    monkeypatch.setattr(A, "MAX_BROADCAST_RULE_DAYS", 0)
+    shuffled = alerts.evaluate_alerts(spark, sf001)
+    assert "_salt" in plan_of(shuffled)
+    assert sorted(map(tuple, shuffled.collect())) == expected
