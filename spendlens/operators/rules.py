@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import utc_date, as_date
+from spendlens.functions.dates import as_date, utc_date
 from spendlens.functions.money import as_ratio, exact
-from spendlens.functions.rules import comparison_days, is_billing_rule, is_relative_rule
+from spendlens.functions.rules import comparison_days, is_billing_rule, is_relative_rule, window_day_count
 
 # Validation checks in the order they are applied; the first failure is reported.
 VALIDATION_ERRORS = [
@@ -43,21 +43,26 @@ def normalize_rules(rules: DataFrame) -> DataFrame:
     })
 
 
-def validate_rules(rules: DataFrame) -> DataFrame:
+def validate_rules(rules: DataFrame, strict: bool = True) -> DataFrame:
     """Adds ``error``, the first failing check (NULL when valid), and ``valid``.
 
     Checks: dimension is project or billing; type is absolute or relative;
     growth rules need a window, of ``week`` or ``month``, and a ratio > 0;
     threshold rules need a threshold > 0. Comparisons are case-sensitive.
-    Rejected rules are kept, with their reason.
+    ``strict=False`` also accepts a day-count window of 1 to 365, which the
+    evaluation supports. Rejected rules are kept, with their reason.
     """
     dim, typ = F.col("dimension"), F.col("alert_type")
     win, pct = F.col("comparison_window"), F.col("threshold_percentage")
     rel = F.coalesce(typ == "relative", F.lit(False))
+    known_window = win.isin("week", "month")
+    if not strict:
+        n = window_day_count(win)
+        known_window = known_window | F.coalesce(n.between(1, 365), F.lit(False))
     err = (F.when(~F.coalesce(dim.isin("project", "billing"), F.lit(False)), F.lit("dimension"))
            .when(~F.coalesce(typ.isin("absolute", "relative"), F.lit(False)), F.lit("alert_type"))
            .when(rel & (win.isNull() | (win == "")), F.lit("comparison_window_missing"))
-           .when(rel & ~win.isin("week", "month"), F.lit("comparison_window"))
+           .when(rel & ~known_window, F.lit("comparison_window"))
            .when(rel & pct.isNull(), F.lit("threshold_percentage_missing"))
            .when(rel & ~(pct > 0), F.lit("threshold_percentage"))
            .when(~rel & ~F.coalesce(F.col("threshold") > 0, F.lit(False)), F.lit("threshold")))

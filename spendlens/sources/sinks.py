@@ -40,6 +40,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def write_daily_usage(usage: DataFrame, path: str) -> None:
+    """Stores daily usage partitioned by ``usage_date``, replacing only the days present."""
+    overwrite_partitions(usage, path, "usage_date")
+
+
 DELIVERY_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()),
     T.StructField("channel", T.StringType()),

@@ -76,3 +76,13 @@ def test_upsert_accepts_only_valid_changes(spark):
     nxt, rejected = upsert_rules(stored, changes)
     assert sorted((r.id, r.threshold) for r in nxt.collect()) == [(1, 15.0), (2, 20.0), (9, 7.0)]
     assert [(r.id, r.error) for r in rejected.collect()] == [(2, "threshold")]
+
+
+def test_lenient_validation_accepts_day_counts(spark):
+    r = rules(spark, dict(alert_type="relative", comparison_window="14", threshold_percentage=0.5),
+              dict(alert_type="relative", comparison_window="0", threshold_percentage=0.5),
+              dict(alert_type="relative", comparison_window="400", threshold_percentage=0.5))
+    strict = [x.error for x in validate_rules(r).orderBy("id").collect()]
+    lenient = [x.error for x in validate_rules(r, strict=False).orderBy("id").collect()]
+    assert strict == ["comparison_window"] * 3
+    assert lenient == [None, "comparison_window", "comparison_window"]
