@@ -68,8 +68,7 @@ def project_alert_account(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_
 
 def _breaches(t: Tables, as_of):
     scan = A.plan_rule_scan(_windows(t, as_of))
-    days = A.entity_days(A.restrict_targets(A.scope_usage(t.usage, scan)))
-    return A.breaches(days, scan)
+    return A.breaches(A.placed_costs(t.usage, scan))
 
 
 def absolute_breaches(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:

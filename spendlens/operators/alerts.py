@@ -1,15 +1,24 @@
 """The alert engine: every active rule, both dimensions and both types, in one plan.
 
-Rules are a small table joined to usage, not a loop. Each rule's check window
-is exploded into one row per (rule, check date, day) it must read, and that
-table is broadcast and equi-joined to usage on the day, so the big side is
-never shuffled for the join and no range join is needed. Costs are then
-aggregated once per (rule, check date, entity, day); in the same aggregation a
-growth rule's history is lined up by emitting each usage day a second time at
-``day + lag``, which replaces a self-join.
+Rules are a small table joined to usage, not a loop. Rules that share a
+dimension, a service filter and a comparison lag see the same cost of an
+entity on a day, so usage is first aggregated once per such rule class:
+
+1. Each class's scanned days are exploded into (class, day) rows; that table
+   is broadcast and equi-joined to usage on the day, so the big side is not
+   shuffled for the join and no range join is planned.
+2. One aggregation gives the cost per (class, entity, day); in the same pass a
+   growth class lines up its history by emitting each day again at
+   ``day + lag``, which replaces a self-join. This shuffle does not grow with
+   the number of rules.
+3. The aggregated entity-days are fanned out to the rules of their class and
+   placed in each check window (a broadcast join), targets are applied, and
+   the latest breach per (rule, check, entity) is a hash aggregate over the
+   breaching rows only.
 
 Every grouping carries ``check_date``, so a backtest over many check dates is
-the same plan with more rule windows.
+the same plan with more rule windows. Row-level (rule, usage row) pairs are
+still available for inspecting a rule's scope.
 """
 
 from __future__ import annotations
@@ -26,7 +35,6 @@ from spendlens.sources.readers import dedupe_project_info
 
 RULE_KEY = ["alert_config_id", "check_date"]
 ALERT_KEY = RULE_KEY + ["entity_id"]
-DAY_KEY = ["alert_config_id", "entity_id", "usage_date"]
 
 # Rule-days above this many rows are joined with a salted shuffle instead of broadcast.
 MAX_BROADCAST_RULE_DAYS = 2_000_000
@@ -38,6 +46,8 @@ BREACH_COLUMNS = ["alert_config_id", "entity_id", "usage_date", "cost",
 
 RULE_ATTRS = ["alert_config_id", "service_description", "is_billing", "is_relative", "lag_days",
               "threshold_dec", "ratio_dec"]
+# Rules in one class see the same entity-day costs: dimension, service filter, comparison lag.
+CLASS_KEY = ["is_billing", "service_description", "lag"]
 
 
 @dataclass
@@ -53,6 +63,7 @@ class RuleScan:
     windows: DataFrame
     rules: DataFrame
     rule_days: DataFrame
+    class_days: DataFrame
     first_day: dt.date | None
     last_day: dt.date | None
     n_rule_days: int
@@ -92,8 +103,81 @@ def plan_rule_scan(windows: DataFrame) -> RuleScan:
                          F.date_add(F.col("end_date"), F.datediff("last_check", "first_check")).alias("last_day"))
     days = rules.select(*RULE_ATTRS, "targets", "last_day",
                         F.explode(F.sequence("first_day", "last_day")).alias("_day"))
+    classes = (rules.withColumn("lag", F.when(F.col("is_relative"), F.col("lag_days")))
+               .groupBy(*CLASS_KEY).agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")))
+    class_days = classes.select(*CLASS_KEY, "last_day", F.explode(F.sequence("first_day", "last_day")).alias("_day"))
     row = days.agg(F.min("_day"), F.max("_day"), F.count(F.lit(1))).first()
-    return RuleScan(windows, rules, days, row[0], row[1], int(row[2]))
+    return RuleScan(windows, rules, days, class_days, row[0], row[1], int(row[2]))
+
+
+def _join_on_day(u: DataFrame, r: DataFrame, scan: RuleScan) -> tuple[DataFrame, DataFrame, F.Column]:
+    """Usage and a rule-side table with ``_day``, ready to join on the day.
+
+    Broadcast when the checked size allows. Otherwise both sides shuffle,
+    keyed by day and a salt: each rule-side row is repeated once per salt and
+    each usage row takes one salt from a hash of its values (stable when a
+    task is retried), so one busy day is spread over many tasks.
+    """
+    if scan.broadcastable:
+        r = F.broadcast(r)
+        return u, r, u["usage_date"] == r["_day"]
+    salts = scan.salts(u.sparkSession)
+    r = r.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    u = u.withColumn("_salt", F.pmod(F.xxhash64(*u.columns), F.lit(salts)).cast("int"))
+    return u, r, (u["usage_date"] == r["_day"]) & (u["_salt"] == r["_salt"])
+
+
+def _bounded(usage: DataFrame, scan: RuleScan) -> DataFrame:
+    return usage.where(F.col("usage_date").between(F.lit(scan.first_day), F.lit(scan.last_day))
+                       if not scan.empty else F.lit(False))
+
+
+def class_costs(usage: DataFrame, scan: RuleScan) -> DataFrame:
+    """Cost per (rule class, entity, day) in whole cents, with the class's history lined up.
+
+    A class is (dimension, service filter, lag). Account classes drop rows
+    without an account. Each usage row adds its cost to its own day and, for a
+    growth class, to ``history_cents`` of ``day + lag``; ``cost_cents`` is NULL
+    on a day that only has history. One aggregation, partial sums first.
+    """
+    u = _bounded(usage, scan).select("project_id", "billing_account_id", "service_description",
+                                     "usage_date", "cost")
+    r = scan.class_days.withColumnRenamed("service_description", "_svc")
+    u, r, cond = _join_on_day(u, r, scan)
+    cond = cond & (r["_svc"].isNull() | (u["service_description"] == r["_svc"]))
+    j = u.join(r, cond, "inner")
+    entity = F.when(F.col("is_billing"), F.col("billing_account_id")).otherwise(F.col("project_id"))
+    j = j.withColumn("entity_id", entity).where(
+        ~F.col("is_billing") | (F.col("entity_id").isNotNull() & (F.col("entity_id") != "")))
+    c = cents_long("cost")
+    own = F.struct(F.col("usage_date").alias("day"), c.alias("cur"), F.lit(None).cast("long").alias("hist"))
+    shifted_day = F.date_add(F.col("usage_date"), F.col("lag"))
+    shifted = F.when(F.col("lag").isNotNull() & (shifted_day <= F.col("last_day")),
+                     F.struct(shifted_day.alias("day"), F.lit(None).cast("long").alias("cur"), c.alias("hist")))
+    rows = (j.select("is_billing", "_svc", "lag", "entity_id", F.explode(F.array(own, shifted)).alias("e"))
+            .where(F.col("e").isNotNull()))
+    return (rows.groupBy("is_billing", "_svc", "lag", "entity_id", F.col("e.day").alias("usage_date"))
+            .agg(F.sum("e.cur").alias("cost_cents"), F.sum("e.hist").alias("history_cents")))
+
+
+def placed_costs(usage: DataFrame, scan: RuleScan) -> DataFrame:
+    """Class costs fanned out to each rule and check whose window holds the day.
+
+    Target lists are applied here: only the rule's own dimension's list
+    counts, and a NULL or empty list means every entity.
+    """
+    costs = class_costs(usage, scan)
+    w = scan.windows.where(F.col("start_date") <= F.col("end_date")).select(
+        *RULE_KEY, "start_date", "end_date", "is_relative", "lag_days", "threshold_dec", "ratio_dec", "targets",
+        F.col("is_billing").alias("_b"), F.col("service_description").alias("_ws"),
+        F.when(F.col("is_relative"), F.col("lag_days")).alias("_wl"))
+    w = scan.small(w)
+    cond = ((costs["is_billing"] == w["_b"]) & costs["_svc"].eqNullSafe(w["_ws"]) & costs["lag"].eqNullSafe(w["_wl"])
+            & costs["usage_date"].between(w["start_date"], w["end_date"]))
+    placed = costs.join(w, cond, "inner")
+    t = F.col("targets")
+    keep = t.isNull() | (F.size(t) == 0) | F.coalesce(F.array_contains(t, F.col("entity_id")), F.lit(False))
+    return placed.where(keep)
 
 
 def scope_usage(usage: DataFrame, scan: RuleScan) -> DataFrame:
@@ -104,21 +188,9 @@ def scope_usage(usage: DataFrame, scan: RuleScan) -> DataFrame:
     its service equals it exactly. Target lists are not applied here. Output
     keeps the usage columns plus the rule columns the later steps need.
     """
-    u = usage.where(F.col("usage_date").between(F.lit(scan.first_day), F.lit(scan.last_day))
-                    if not scan.empty else F.lit(False))
+    u = _bounded(usage, scan)
     r = scan.rule_days.withColumnRenamed("service_description", "_rule_service")
-    if scan.broadcastable:
-        r = F.broadcast(r)
-        cond = u["usage_date"] == r["_day"]
-    else:
-        # Too many rule-days to broadcast: shuffle both sides, keyed by day and a
-        # salt. Each rule-day is repeated once per salt; each usage row takes
-        # one salt from a hash of its values (stable when a task is retried),
-        # so one busy day is spread over many tasks instead of one.
-        salts = scan.salts(u.sparkSession)
-        r = r.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        u = u.withColumn("_salt", F.pmod(F.xxhash64(*u.columns), F.lit(salts)).cast("int"))
-        cond = (u["usage_date"] == r["_day"]) & (u["_salt"] == r["_salt"])
+    u, r, cond = _join_on_day(u, r, scan)
     cond = cond & (r["_rule_service"].isNull() | (u["service_description"] == r["_rule_service"]))
     out = u.join(r, cond, "inner").drop("_day")
     return out.drop("_salt") if not scan.broadcastable else out
@@ -137,28 +209,6 @@ def restrict_targets(pairs: DataFrame) -> DataFrame:
     return pairs.where(keep).withColumn("entity_id", entity)
 
 
-def entity_days(restricted: DataFrame) -> DataFrame:
-    """Cost per (rule, entity, day), with the growth rule's history lined up.
-
-    Account rules drop pairs without an account. Each pair contributes its cost
-    to its own day and, for growth rules, its cost as history to ``day + lag``.
-    ``cost`` is NULL on a day that only has history. Costs are whole cents
-    (``long``): one hash aggregation, with partial sums before the shuffle.
-    """
-    p = restricted.where(~F.col("is_billing")
-                         | (F.col("entity_id").isNotNull() & (F.col("entity_id") != "")))
-    c = cents_long("cost")
-    own = F.struct(F.col("usage_date").alias("day"), c.alias("cur"), F.lit(None).cast("long").alias("hist"))
-    shifted_day = F.date_add(F.col("usage_date"), F.col("lag_days"))
-    shifted = F.when(
-        F.col("is_relative") & (shifted_day <= F.col("last_day")),
-        F.struct(shifted_day.alias("day"), F.lit(None).cast("long").alias("cur"), c.alias("hist")))
-    rows = (p.select("alert_config_id", "entity_id", F.explode(F.array(own, shifted)).alias("e"))
-            .where(F.col("e").isNotNull()))
-    return (rows.groupBy("alert_config_id", "entity_id", F.col("e.day").alias("usage_date"))
-            .agg(F.sum("e.cur").alias("cost_cents"), F.sum("e.hist").alias("history_cents")))
-
-
 def _tests(d: DataFrame) -> tuple:
     """Breach tests on placed entity-days (cents), and the published values."""
     cost0 = F.coalesce(F.col("cost_cents"), F.lit(0).cast("long"))
@@ -184,19 +234,16 @@ def _in_windows(days: DataFrame, scan: RuleScan, lo: str, hi: str, cols: list[st
                       & days["usage_date"].between(w[lo], w[hi]), "inner").drop("_rid"))
 
 
-def breaches(days: DataFrame, scan: RuleScan) -> DataFrame:
+def breaches(placed: DataFrame) -> DataFrame:
     """Breaching (rule, check date, entity, day) rows of both rule types.
 
     Threshold rules: the day's cost is strictly above the threshold, each day
     alone. Growth rules: history > 0 and ``cost − history > ratio × history``
     exactly (a missing day costs 0; a NULL ratio never fires).
     """
-    d = _in_windows(days, scan, "start_date", "end_date",
-                    ["start_date", "end_date", "is_billing", "is_relative", "lag_days", "threshold_dec",
-                     "ratio_dec"])
-    hit, v = _tests(d)
-    return d.where(hit).select(
-        *ALERT_KEY, "is_billing", "is_relative", "usage_date",
+    hit, v = _tests(placed)
+    return placed.where(hit).select(
+        *ALERT_KEY, F.col("_b").alias("is_billing"), "is_relative", "usage_date",
         from_cents(v["cost"]).alias("cost"), v["history_date"].alias("history_date"),
         from_cents(v["history_cost"]).alias("history_cost"), v["change_ratio"].alias("change_ratio"))
 
@@ -254,17 +301,14 @@ def alert_accounts(alerts: DataFrame, usage: DataFrame, scan: RuleScan) -> DataF
     return a.select(*ALERT_KEY).join(found, ALERT_KEY, "left")
 
 
-def summarize_checks(days: DataFrame, scan: RuleScan) -> DataFrame:
+def summarize_checks(placed: DataFrame) -> DataFrame:
     """The latest breach per (rule, check date, entity), in one hash aggregation.
 
-    Entity-days are placed in every check whose window holds them; the day
-    kept is the most recent breaching one, not the costliest.
+    Only breaching rows are aggregated; the day kept is the most recent
+    breaching one, not the costliest.
     """
-    d = _in_windows(days, scan, "start_date", "end_date",
-                    ["start_date", "end_date", "is_billing", "is_relative", "lag_days", "threshold_dec",
-                     "ratio_dec"])
-    hit, v = _tests(d)
-    found = d.where(hit)
+    hit, v = _tests(placed)
+    found = placed.where(hit)
     day = F.col("usage_date")
     out = found.groupBy(*ALERT_KEY).agg(
         F.max(day).alias("usage_date"),
@@ -272,7 +316,7 @@ def summarize_checks(days: DataFrame, scan: RuleScan) -> DataFrame:
         F.max_by(v["history_date"], day).alias("history_date"),
         F.max_by(v["history_cost"], day).alias("_h"),
         F.max_by(v["change_ratio"], day).alias("change_ratio"),
-        F.max("is_billing").alias("is_billing"),
+        F.max("_b").alias("is_billing"),
         F.max("is_relative").alias("is_relative"))
     return out.select(*ALERT_KEY, "usage_date", from_cents("_c").alias("cost"), "history_date",
                       from_cents("_h").alias("history_cost"), "change_ratio", "is_billing", "is_relative")
@@ -424,9 +468,8 @@ def evaluate_alerts(usage: DataFrame, windows: DataFrame, incidents: DataFrame |
     or, for project rules, by a recent handling of the project under any rule.
     """
     scan = plan_rule_scan(windows)
-    pairs = restrict_targets(scope_usage(usage, scan))
-    days = entity_days(pairs)
-    cand = summarize_checks(days, scan).withColumn("dimension", dimension_name(F.col("is_billing")))
+    days = placed_costs(usage, scan)
+    cand = summarize_checks(days).withColumn("dimension", dimension_name(F.col("is_billing")))
     alerts = cand
     if incidents is not None:
         alerts = suppress_handled(suppress_pending(cand, incidents, as_of), incidents, as_of)
