@@ -167,14 +167,18 @@ def placed_costs(usage: DataFrame, scan: RuleScan) -> DataFrame:
     counts, and a NULL or empty list means every entity.
     """
     costs = class_costs(usage, scan)
+    # One row per (rule, check, day in its window): the day is part of the join
+    # key, so each entity-day meets exactly the windows that hold it. There are
+    # no more of these rows than the rule-days already counted.
     w = scan.windows.where(F.col("start_date") <= F.col("end_date")).select(
         *RULE_KEY, "start_date", "end_date", "is_relative", "lag_days", "threshold_dec", "ratio_dec", "targets",
         F.col("is_billing").alias("_b"), F.col("service_description").alias("_ws"),
-        F.when(F.col("is_relative"), F.col("lag_days")).alias("_wl"))
+        F.when(F.col("is_relative"), F.col("lag_days")).alias("_wl"),
+        F.explode(F.sequence("start_date", "end_date")).alias("_wday"))
     w = scan.small(w)
-    cond = ((costs["is_billing"] == w["_b"]) & costs["_svc"].eqNullSafe(w["_ws"]) & costs["lag"].eqNullSafe(w["_wl"])
-            & costs["usage_date"].between(w["start_date"], w["end_date"]))
-    placed = costs.join(w, cond, "inner")
+    cond = ((costs["usage_date"] == w["_wday"]) & (costs["is_billing"] == w["_b"])
+            & costs["_svc"].eqNullSafe(w["_ws"]) & costs["lag"].eqNullSafe(w["_wl"]))
+    placed = costs.join(w, cond, "inner").drop("_wday")
     t = F.col("targets")
     keep = t.isNull() | (F.size(t) == 0) | F.coalesce(F.array_contains(t, F.col("entity_id")), F.lit(False))
     return placed.where(keep)
