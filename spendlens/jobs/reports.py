@@ -22,6 +22,12 @@ def filter_usage(spark: SparkSession, data_dir: str, start="2025-12-01", end="20
     return _rows(Tables(spark, data_dir), start, end, project_id, billing_account_id, service_description)
 
 
+def service_daily_costs(spark: SparkSession, data_dir: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
+    """Cost per service and day over the period, with the number of projects using it."""
+    from spendlens.operators.usage import service_daily_costs as per_service
+    return per_service(_rows(Tables(spark, data_dir), start, end))
+
+
 def usage_summary(spark: SparkSession, data_dir: str, start=PERIOD[0], end=PERIOD[1], project_id="",
                   billing_account_id="", service_description="", min_cost: float = 0) -> DataFrame:
     """One row per project: daily costs, total, first account and currency, names."""

@@ -177,3 +177,8 @@ USAGE_SUMMARY_SQL = _summary(_rows("2025-07-01", "2025-12-31"), names=True)
 USAGE_TREND_SQL = _trend(_rows("2025-07-01", "2025-12-31"))
 USAGE_SUMMARY_FROM_EXPORT_SQL = _summary(_export_rows(True), names=False)
 USAGE_TREND_FROM_EXPORT_SQL = _trend(_export_rows(False))
+
+SERVICE_DAILY_COSTS_SQL = """
+SELECT service_description, usage_date, CAST(sum(CAST(cost AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS cost,
+       count(DISTINCT project_id) AS projects
+FROM daily_usage WHERE usage_date BETWEEN DATE '2025-07-01' AND DATE '2025-12-31' GROUP BY ALL"""

@@ -42,6 +42,16 @@ def account_project_daily_costs(usage: DataFrame) -> DataFrame:
             .agg(F.sum(money()).cast("decimal(18,2)").alias("cost")))
 
 
+def service_daily_costs(usage: DataFrame) -> DataFrame:
+    """Cost per service and day across projects and accounts, with how many projects used it.
+
+    Shows which service drives a day's spend; a NULL service is its own row.
+    """
+    return (usage.groupBy("service_description", "usage_date")
+            .agg(F.sum(money()).cast("decimal(18,2)").alias("cost"),
+                 F.countDistinct("project_id").alias("projects")))
+
+
 def filter_usage(usage: DataFrame, start, end, project_id: str | None = None,
                  billing_account_id: str | None = None,
                  service_description: str | None = None) -> DataFrame:
