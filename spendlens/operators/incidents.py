@@ -69,11 +69,16 @@ def handle_incidents(incidents: DataFrame, actions: DataFrame) -> DataFrame:
               .withColumn("_hit", F.lit(True)))
     j = incidents.join(latest, "id", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    return j.select(
-        *[F.when(hit, F.col(f"_a.{c}")).otherwise(F.col(c)).cast(incidents.schema[c].dataType).alias(c)
-          if c in ("handler_id", "handle_notes", "handled_at")
-          else (F.when(hit, F.lit("handled")).otherwise(F.col(c)).alias(c) if c == "status" else F.col(c))
-          for c in incidents.columns])
+    changed = {
+        "status": F.lit("handled"),
+        "handler_id": F.col("_a.handler_id"),
+        "handle_notes": F.col("_a.handle_notes"),
+        "handled_at": F.col("_a.handled_at"),
+    }
+    return j.select(*[
+        F.when(hit, changed[c]).otherwise(F.col(c)).cast(incidents.schema[c].dataType).alias(c) if c in changed
+        else F.col(c)
+        for c in incidents.columns])
 
 
 def delete_incidents(incidents: DataFrame, ids: DataFrame) -> tuple[DataFrame, int]:

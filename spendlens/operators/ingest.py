@@ -27,6 +27,22 @@ def with_billing_day(items: DataFrame) -> DataFrame:
     return items.withColumn("usage_date", billing_day("usage_start_time"))
 
 
+def _billing_days(items: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Line items with a project whose Pacific billing day is in ``[start, end]``.
+
+    A Pacific day starts 7-8 h after the UTC midnight of the same date, so the
+    UTC bounds used first contain every instant of the range; they only let
+    the scan skip row groups.
+    """
+    lo = dt.datetime.combine(start, dt.time(), tzinfo=dt.timezone.utc)
+    hi = dt.datetime.combine(end + dt.timedelta(days=2), dt.time(), tzinfo=dt.timezone.utc)
+    return (items
+            .where((F.col("usage_start_time") >= F.lit(lo)) & (F.col("usage_start_time") < F.lit(hi)))
+            .where(F.col("project_id").isNotNull())
+            .transform(with_billing_day)
+            .where(F.col("usage_date").between(F.lit(start), F.lit(end))))
+
+
 def export_window(items: DataFrame, start, end, grace_days: int = 0) -> DataFrame:
     """Flattened line items an ingest of ``[start, end]`` reads.
 
@@ -37,16 +53,8 @@ def export_window(items: DataFrame, start, end, grace_days: int = 0) -> DataFram
     """
     start, end = as_date(start), as_date(end)
     last_partition = end + dt.timedelta(days=grace_days)
-    # A Pacific day starts 7-8 h after the UTC midnight of the same date, so
-    # these UTC bounds contain every instant of the range; they only prune.
-    lo = dt.datetime.combine(start, dt.time(), tzinfo=dt.timezone.utc)
-    hi = dt.datetime.combine(end + dt.timedelta(days=2), dt.time(), tzinfo=dt.timezone.utc)
-    return (items
-            .where(F.col("partition_date").between(F.lit(start), F.lit(last_partition)))
-            .where((F.col("usage_start_time") >= F.lit(lo)) & (F.col("usage_start_time") < F.lit(hi)))
-            .where(F.col("project_id").isNotNull())
-            .transform(with_billing_day)
-            .where(F.col("usage_date").between(F.lit(start), F.lit(end))))
+    in_partitions = items.where(F.col("partition_date").between(F.lit(start), F.lit(last_partition)))
+    return _billing_days(in_partitions, start, end)
 
 
 def rollup_daily_usage(window: DataFrame) -> DataFrame:
@@ -71,18 +79,13 @@ def late_arrival_gap(items: DataFrame, start, end, grace_days: int = 5) -> DataF
     """
     start, end = as_date(start), as_date(end)
     grace_end = end + dt.timedelta(days=grace_days)
-    lo = dt.datetime.combine(start, dt.time(), tzinfo=dt.timezone.utc)
-    hi = dt.datetime.combine(end + dt.timedelta(days=2), dt.time(), tzinfo=dt.timezone.utc)
-    rows = (items
-            .where((F.col("usage_start_time") >= F.lit(lo)) & (F.col("usage_start_time") < F.lit(hi)))
-            .where(F.col("project_id").isNotNull())
-            .transform(with_billing_day)
-            .where(F.col("usage_date").between(F.lit(start), F.lit(end))))
+    rows = _billing_days(items, start, end)
     p = F.col("partition_date")
     c = exact("cost")
+    zero = F.lit(0).cast("decimal(38,6)")
     out = rows.groupBy("usage_date").agg(
-        F.sum(F.when(p.between(F.lit(start), F.lit(end)), c).otherwise(F.lit(0).cast("decimal(38,6)"))).alias("exact_cost"),
-        F.sum(F.when(p.between(F.lit(start), F.lit(grace_end)), c).otherwise(F.lit(0).cast("decimal(38,6)"))).alias("grace_cost"),
+        F.sum(F.when(p.between(F.lit(start), F.lit(end)), c).otherwise(zero)).alias("exact_cost"),
+        F.sum(F.when(p.between(F.lit(start), F.lit(grace_end)), c).otherwise(zero)).alias("grace_cost"),
         F.sum(c).alias("all_cost"),
     )
     return (out.select(

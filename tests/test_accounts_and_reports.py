@@ -137,3 +137,22 @@ def test_delivery_records_each_message(spark):
     assert got == {"m1": "sent", "m2": "failed", "m3": "sent"}
     done = spark.createDataFrame([("m1", "webhook", "x", "sent", "")], sinks.DELIVERY_SCHEMA)
     assert [r.message_id for r in sinks.pending_messages(outbox, done).orderBy("message_id").collect()] == ["m2", "m3"]
+
+
+def test_report_export_has_display_headers_and_refuses_empty(spark):
+    import os
+    import pytest
+    from spendlens.session import work_dir
+
+    u = usage(spark, [("p1", "A", "s", "2024-01-02", 5), ("p2", None, "s", "2024-01-01", 7)])
+    summary = R.usage_summary(u, accounts(spark, ("A", "")), projects(spark), 0)
+    folder = work_dir(spark, "test-export")
+    path = sinks.export_usage_report(summary, folder, "2024-01-01", "2024-01-03")
+    assert os.path.basename(path) == "usage_2024-01-01_2024-01-03"
+    back = sinks.read_csv_export(spark, path)
+    assert back.columns == ["Project ID", "Billing Account", "Billing Name", "Customer", "Sales Rep",
+                            "2024-01-01", "2024-01-02", "2024-01-03", "Total", "Currency"]
+    rows = {r["Project ID"]: (r["Billing Name"], r["2024-01-01"], r["2024-01-02"], r["Total"]) for r in back.collect()}
+    assert rows == {"p1": ("", "0.00", "5.00", "5.00"), "p2": ("Unknown", "7.00", "0.00", "7.00")}
+    with pytest.raises(ValueError):
+        sinks.export_usage_report(summary.limit(0), folder, "2024-01-01", "2024-01-03")
