@@ -50,9 +50,12 @@ def stream_alert_check(spark: SparkSession, usage_source: str, store: str, rules
         else:
             as_of = as_timestamp(clock())
             spark.createDataFrame([(int(batch_id), as_of)], BATCH_CLOCK).write.mode("append").parquet(clock_path)
-        (batch.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(usage_path))
-        streamed = spark.read.schema(STREAMED_USAGE).parquet(usage_path).drop("batch_id")
+        # By day and batch: the rules' date bounds prune the days, and a replayed
+        # batch overwrites only its own partitions.
+        (batch.withColumn("batch_id", F.lit(int(batch_id))).hint("rebalance", "usage_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("usage_date", "batch_id").parquet(usage_path))
+        streamed = spark.read.schema(STREAMED_USAGE).parquet(usage_path).select(*schemas.DAILY_USAGE.fieldNames())
         usage = streamed if base_usage is None else base_usage.unionByName(streamed)
         current = incidents.unionByName(sinks.read_if_present(spark, inc_path, schemas.ALERT_INCIDENTS))
         run_alert_check(usage, rules, current, accounts, projects, as_of, inc_path, outbox_path)
