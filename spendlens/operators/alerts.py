@@ -70,7 +70,7 @@ class RuleScan:
 
     @property
     def empty(self) -> bool:
-        return self.n_rule_days == 0
+        return self.first_day is None
 
     @property
     def broadcastable(self) -> bool:
@@ -90,9 +90,9 @@ class RuleScan:
 def plan_rule_scan(windows: DataFrame) -> RuleScan:
     """Each rule's scanned days and their bounds and count.
 
-    This is the one driver-side read of an evaluation: three numbers over the
+    This is the one driver-side read of an evaluation: four numbers over the
     rule table. The bounds become literal date filters on usage, which prune
-    its partitions; the count decides whether the rule side is broadcast.
+    its partitions; the counts decide whether the rule side is broadcast.
     """
     # Every check shifts a rule's window by whole days, so the union of its scans
     # runs from the first check's scan start to the last check's end: read it
@@ -106,8 +106,18 @@ def plan_rule_scan(windows: DataFrame) -> RuleScan:
     classes = (rules.withColumn("lag", F.when(F.col("is_relative"), F.col("lag_days")))
                .groupBy(*CLASS_KEY).agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")))
     class_days = classes.select(*CLASS_KEY, "last_day", F.explode(F.sequence("first_day", "last_day")).alias("_day"))
-    row = days.agg(F.min("_day"), F.max("_day"), F.count(F.lit(1))).first()
-    return RuleScan(windows, rules, days, class_days, row[0], row[1], int(row[2]))
+    # One pass over the windows: the scanned date range, the rule-days (every
+    # rule-side table is no larger than these) and the number of windows.
+    live = F.col("scan_start") <= F.col("end_date")
+    span = F.datediff("last_check", "first_check")
+    first_row = live & (F.col("check_date") == F.col("first_check"))
+    row = windows.agg(
+        F.min(F.when(live, F.col("scan_start"))),
+        F.max(F.when(live, F.col("end_date"))),
+        F.coalesce(F.sum(F.when(first_row, F.datediff("end_date", "scan_start") + span + 1)), F.lit(0)),
+        F.count(F.lit(1))).first()
+    size = max(int(row[2]), int(row[3]))
+    return RuleScan(windows, rules, days, class_days, row[0], row[1], size)
 
 
 def _join_on_day(u: DataFrame, r: DataFrame, scan: RuleScan) -> tuple[DataFrame, DataFrame, F.Column]:

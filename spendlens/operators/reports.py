@@ -150,21 +150,22 @@ def trend_top_n_other(trend: DataFrame, days: DataFrame, summary: DataFrame, n:
 
     A top project appears on a day when its cost is non-zero. ``Other`` is the
     day total minus the top projects' costs, shown only above 0.01 and only
-    when the period has more than ``n`` projects. The top list has at most
-    ``n`` rows, so it is broadcast.
+    when the period has more than ``n`` projects (one bounded count). The top
+    list has at most ``n`` rows, so it is broadcast.
     """
     top = F.broadcast(top_projects(summary, n).select("project_id"))
     top_days = days.join(top, "project_id").select("usage_date", "project_id", "cost")
     series = top_days.where(F.col("cost") != 0).select(
         "usage_date", F.col("project_id").alias("series"), F.col("cost").cast("decimal(18,2)").alias("cost"))
+    # Whether the period has more than n projects: count at most n + 1 of them.
+    if summary.select("project_id").limit(n + 1).count() <= n:
+        return series
     top_sum = top_days.groupBy("usage_date").agg(F.sum("cost").alias("_top"))
-    many = summary.agg((F.count(F.lit(1)) > n).alias("_many"))
     other = (trend.select("usage_date", F.col("cost").alias("_total"))
-             .join(top_sum, "usage_date", "left").crossJoin(many)
+             .join(top_sum, "usage_date", "left")
              .select("usage_date", F.lit("Other").alias("series"),
-                     (F.col("_total") - F.coalesce(F.col("_top"), F.lit(0))).cast("decimal(18,2)").alias("cost"),
-                     "_many")
-             .where(F.col("_many") & (F.col("cost") > F.lit(0.01).cast("decimal(18,2)"))).drop("_many"))
+                     (F.col("_total") - F.coalesce(F.col("_top"), F.lit(0))).cast("decimal(18,2)").alias("cost"))
+             .where(F.col("cost") > F.lit(0.01).cast("decimal(18,2)")))
     return series.unionByName(other)
 
 

@@ -194,3 +194,10 @@ def _ts(text):
     import datetime as dt
 
     return dt.datetime.fromisoformat(text)
+
+
+def test_no_live_window_gives_no_alerts(spark):
+    u = usage(spark, [("p1", "A1", "s", Y, 500)])
+    r = rules(spark, dict(threshold=1.0, time_range_days=-2), dict(threshold=1.0, is_active=False))
+    assert alerts_of(spark, u, r) == []
+    assert cards(spark, u, r) == {}
