@@ -74,7 +74,8 @@ rel_b AS (
          CAST(coalesce(cur.cost, 0) AS DECIMAL(18,2)) AS cost,
          CAST(c.usage_date - c.lag_days AS DATE) AS history_date,
          CAST(h.cost AS DECIMAL(18,2)) AS history_cost,
-         CAST((coalesce(cur.cost, 0) - h.cost) / h.cost AS DOUBLE) AS change_ratio
+         CAST(CAST(coalesce(cur.cost, 0) * 100 - h.cost * 100 AS BIGINT) AS DOUBLE)
+           / CAST(h.cost * 100 AS BIGINT) AS change_ratio
   FROM cand c
   LEFT JOIN day_cost cur ON cur.alert_config_id = c.alert_config_id AND cur.entity_id = c.entity_id
                         AND cur.usage_date = c.usage_date

@@ -109,7 +109,7 @@ SELECT alert_config_id, entity_id, billing_account_id, billing_name, customer_na
 
 ACCOUNT_TOP_PROJECTS_SQL = f"""{_ALL}
 SELECT alert_config_id, billing_account_id, CAST(rank AS INTEGER) AS rank, project_id,
-       CAST(pcents AS DECIMAL(18,0)) / 100 AS cost,
+       CAST(CAST(pcents AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS cost,
        CASE WHEN acents > 0 THEN 100.0 * pcents / acents ELSE 0.0 END AS share_pct
 FROM top"""
 

@@ -402,7 +402,8 @@ def account_top_projects(alerts: DataFrame, usage: DataFrame, scan: RuleScan, k:
     w = Window.partitionBy(*RULE_KEY, "_acct").orderBy(F.desc("pcost"), F.asc("project_id"))
     ranked = per_project.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     positive = F.coalesce(F.col("_alert_cost") > 0, F.lit(False))
-    share = F.col("pcost").cast("double") * 100 / F.col("_alert_cost").cast("double")
+    # From whole cents, so both operands are exact and the quotient is correctly rounded.
+    share = (cents_long("pcost") * 100).cast("double") / cents_long("_alert_cost").cast("double")
     # Tenths of a percent, rounded half away from zero exactly on whole cents.
     num = cents_long("pcost") * 1000
     den = cents_long("_alert_cost")
