@@ -31,7 +31,7 @@ attr AS (
   WHERE NOT is_billing AND billing_account_id IS NOT NULL AND billing_account_id <> ''
   GROUP BY ALL
 ),
-pinfo AS (SELECT project_id, min((customer_name, sales_rep)) AS p FROM project_info GROUP BY project_id),
+pinfo AS (SELECT project_id, min((customer_name IS NULL, customer_name, sales_rep IS NULL, sales_rep)) AS p FROM project_info GROUP BY project_id),
 enriched AS (
   SELECT a.*, win.svc, r.alert_name, r.email, r.webhook_url, win.start_date, win.end_date, win.is_relative,
          r.threshold AS rule_threshold, r.threshold_percentage,
@@ -39,7 +39,7 @@ enriched AS (
          CASE WHEN a.dimension = 'billing' THEN coalesce(ba.display_name, '未知 Billing 账号')
               WHEN attr.acct IS NULL THEN NULL
               ELSE coalesce(ba.display_name, '未知') END AS billing_name,
-         CASE WHEN a.dimension = 'billing' THEN NULL ELSE coalesce(pinfo.p[1], '未知客户') END AS customer_name
+         CASE WHEN a.dimension = 'billing' THEN NULL ELSE coalesce(pinfo.p[2], '未知客户') END AS customer_name
   FROM alerts a JOIN win USING (alert_config_id) JOIN alert_configs r ON r.id = a.alert_config_id
   LEFT JOIN attr ON attr.alert_config_id = a.alert_config_id AND attr.entity_id = a.entity_id
                 AND a.dimension = 'project'

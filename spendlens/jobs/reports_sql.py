@@ -82,11 +82,11 @@ SELECT usage_date, series, cost FROM other, many WHERE many.many AND cost > 0.01
 
 ENRICH_PROJECTS_SQL = """
 WITH pairs AS (SELECT DISTINCT project_id, billing_account_id FROM daily_usage),
-pi AS (SELECT project_id, min((customer_name, sales_rep)) AS p FROM project_info GROUP BY project_id)
+pi AS (SELECT project_id, min((customer_name IS NULL, customer_name, sales_rep IS NULL, sales_rep)) AS p FROM project_info GROUP BY project_id)
 SELECT pairs.project_id, pairs.billing_account_id,
        CASE WHEN a.billing_account_id IS NULL THEN 'Unknown' ELSE a.display_name END AS billing_name,
-       CASE WHEN pi.project_id IS NULL THEN 'Unknown' ELSE pi.p[1] END AS customer_name,
-       CASE WHEN pi.project_id IS NULL THEN 'Unknown' ELSE pi.p[2] END AS sales_rep
+       CASE WHEN pi.project_id IS NULL THEN 'Unknown' ELSE pi.p[2] END AS customer_name,
+       CASE WHEN pi.project_id IS NULL THEN 'Unknown' ELSE pi.p[4] END AS sales_rep
 FROM pairs LEFT JOIN billing_accounts a ON a.billing_account_id = pairs.billing_account_id
 LEFT JOIN pi ON pi.project_id = pairs.project_id"""
 
@@ -115,9 +115,9 @@ FROM billing_accounts"""
 
 
 def _summary(rows_cte: str, names: bool) -> str:
-    cols = ("CASE WHEN pi.project_id IS NULL THEN 'Unknown' ELSE pi.p[1] END AS customer_name, "
-            "CASE WHEN pi.project_id IS NULL THEN 'Unknown' ELSE pi.p[2] END AS sales_rep, ") if names else ""
-    joins = ("LEFT JOIN (SELECT project_id, min((customer_name, sales_rep)) AS p FROM project_info "
+    cols = ("CASE WHEN pi.project_id IS NULL THEN 'Unknown' ELSE pi.p[2] END AS customer_name, "
+            "CASE WHEN pi.project_id IS NULL THEN 'Unknown' ELSE pi.p[4] END AS sales_rep, ") if names else ""
+    joins = ("LEFT JOIN (SELECT project_id, min((customer_name IS NULL, customer_name, sales_rep IS NULL, sales_rep)) AS p FROM project_info "
              "GROUP BY project_id) pi ON pi.project_id = s.project_id") if names else ""
     tail = ", s.total_cost AS cost" if names else ""
     return f"""WITH {rows_cte},
@@ -182,3 +182,7 @@ SERVICE_DAILY_COSTS_SQL = """
 SELECT service_description, usage_date, CAST(sum(CAST(cost AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS cost,
        count(DISTINCT project_id) AS projects
 FROM daily_usage WHERE usage_date BETWEEN DATE '2025-07-01' AND DATE '2025-12-31' GROUP BY ALL"""
+
+DEDUPE_PROJECT_INFO_SQL = """
+SELECT project_id, p[2] AS customer_name, p[4] AS sales_rep
+FROM (SELECT project_id, min((customer_name IS NULL, customer_name, sales_rep IS NULL, sales_rep)) AS p FROM project_info GROUP BY project_id)"""

@@ -79,10 +79,13 @@ def dedupe_project_info(projects: DataFrame) -> DataFrame:
     """One row per project from the keyless project dimension.
 
     When a project has differing rows, customer and sales rep are taken
-    together from one of them (the smallest pair), never mixed.
+    together from one of them, never mixed: a row with a customer name wins
+    over one without, then the smallest name, then the smallest sales rep.
     """
+    pick = F.struct(F.col("customer_name").isNull().alias("_cn"), F.col("customer_name").alias("customer_name"),
+                    F.col("sales_rep").isNull().alias("_sn"), F.col("sales_rep").alias("sales_rep"))
     return (projects.groupBy("project_id")
-            .agg(F.min(F.struct("customer_name", "sales_rep")).alias("_p"))
+            .agg(F.min(pick).alias("_p"))
             .select("project_id", "_p.customer_name", "_p.sales_rep"))
 
 

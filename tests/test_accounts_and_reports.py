@@ -60,7 +60,7 @@ def test_search_treats_wildcards_as_wildcards_and_backslash_as_text(spark):
 def test_dedupe_never_mixes_rows(spark):
     p = projects(spark, ("p1", "Cust A", None), ("p1", None, "Rep B"), ("p2", "C", "R"), ("p2", "C", "R"))
     got = {r.project_id: (r.customer_name, r.sales_rep) for r in dedupe_project_info(p).collect()}
-    assert got["p1"] in {("Cust A", None), (None, "Rep B")} and got["p2"] == ("C", "R")
+    assert got == {"p1": ("Cust A", None), "p2": ("C", "R")}
 
 
 def test_summary_first_account_and_names(spark):
