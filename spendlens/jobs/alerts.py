@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,3 +146,21 @@ def replay_alert_history(spark: SparkSession, data_dir: str, first="2025-12-01 0
     from spendlens.plans.backtest import replay_alert_history as replay
     t = Tables(spark, data_dir)
     return replay(spark, t.usage, t.rules, t.incidents, first, last)
+
+
+def rule_breach_history(spark: SparkSession, data_dir: str, first="2025-12-01", last="2025-12-31") -> DataFrame:
+    """Per active rule and daily check over a period, how many entities breach before suppression.
+
+    A dry run over time for tuning thresholds: every check date is evaluated
+    in the same plan, and only rules with breaches on a date give a row.
+    """
+    from spendlens.functions.dates import as_date
+    from spendlens.operators.rules import rule_windows as windows_for
+
+    t = Tables(spark, data_dir)
+    first_day, last_day = as_date(first), as_date(last)
+    dates = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    scan = A.plan_rule_scan(windows_for(t.rules, check_dates=dates))
+    latest = A.summarize_checks(A.placed_costs(t.usage, scan))
+    return (latest.groupBy("check_date", "alert_config_id")
+            .agg(F.count(F.lit(1)).alias("entities"), F.max("usage_date").alias("latest_day")))

@@ -157,3 +157,15 @@ SELECT alert_config_id, project_id,
        arg_max(billing_account_id, (usage_date, billing_account_id))
          FILTER (WHERE billing_account_id IS NOT NULL AND billing_account_id <> '') AS billing_account_id
 FROM restricted WHERE NOT is_billing GROUP BY alert_config_id, project_id"""
+
+
+def _at(check_date: str) -> str:
+    """The latest-breach statement for a check on ``check_date`` (yyyy-MM-dd)."""
+    return (f"WITH {_WINDOWS}, {_PAIRS}, {_BREACHES}\n"
+            f"SELECT DATE '{check_date}' AS check_date, alert_config_id, count(*) AS entities, "
+            f"max(usage_date) AS latest_day FROM latest GROUP BY alert_config_id"
+            ).replace(AS_OF_DATE, f"DATE '{check_date}'")
+
+
+RULE_BREACH_HISTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_at(f'2025-12-{day:02d}')})" for day in range(1, 32))
