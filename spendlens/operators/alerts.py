@@ -459,7 +459,7 @@ class Evaluation:
     """Everything one evaluation derives, sharing one rule scan."""
 
     scan: RuleScan
-    days: DataFrame
+    placed: DataFrame
     candidates: DataFrame
     alerts: DataFrame
     usage: DataFrame
@@ -483,12 +483,12 @@ def evaluate_alerts(usage: DataFrame, windows: DataFrame, incidents: DataFrame |
     or, for project rules, by a recent handling of the project under any rule.
     """
     scan = plan_rule_scan(windows)
-    days = placed_costs(usage, scan)
-    cand = summarize_checks(days).withColumn("dimension", dimension_name(F.col("is_billing")))
+    placed = placed_costs(usage, scan)
+    cand = summarize_checks(placed).withColumn("dimension", dimension_name(F.col("is_billing")))
     alerts = cand
     if incidents is not None:
         alerts = suppress_handled(suppress_pending(cand, incidents, as_of), incidents, as_of)
-    return Evaluation(scan, days, cand, alerts, usage)
+    return Evaluation(scan, placed, cand, alerts, usage)
 
 
 ALERT_OUTPUT = ["alert_config_id", "dimension", "entity_id", "usage_date", "cost",
