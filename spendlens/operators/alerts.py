@@ -55,9 +55,11 @@ class RuleScan:
     """Rule windows, the days each rule reads, and their size checked once on the driver.
 
     ``windows`` has one row per (rule, check date); ``rules`` one row per rule
-    with the union of its scans over all check dates. Usage is paired with
-    rules, not with check dates: a rule's cost of an entity on a day is the
-    same whichever check reads it.
+    with the union of its scans over all check dates; ``rule_days`` one row per
+    rule and scanned day (for inspecting a rule's scope); ``class_days`` one row
+    per rule class and scanned day. A rule's cost of an entity on a day is the
+    same whichever check reads it, and the same for every rule of its class,
+    so usage is aggregated per class and day, never per check.
     """
 
     windows: DataFrame
