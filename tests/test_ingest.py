@@ -94,3 +94,24 @@ def test_sync_rewrites_only_touched_days_and_reruns_cleanly(spark):
     assert sorted((r.id, r.status, r.records_synced) for r in runs.collect()) == [(1, "success", 2), (2, "success", 2)]
     with pytest.raises(ValueError):
         S.sync_usage(spark, e, usage_path, runs, ledger_path, "2024-01-21", "2024-01-22", "2024-01-20")
+
+
+def test_sync_job_twice_gives_the_same_table(spark, data_root):
+    from spendlens.jobs import ingest as jobs
+    from spendlens.sources import sinks
+
+    folder = os.path.join(data_root, "sf0.001")
+    store = work_dir(spark, "test-sync-job")
+    from spendlens.jobs.common import Tables
+    S.seed_usage_store(Tables(spark, folder).usage, f"{store}/daily_usage")
+
+    def snapshot():
+        df = jobs.sync_recent_usage(spark, folder, store=store)
+        return sorted(tuple("" if v is None else str(v) for v in r) for r in df.drop("id", "last_updated").collect())
+
+    first = snapshot()
+    assert snapshot() == first
+    runs = current_runs(sinks.read_if_present(spark, f"{store}/sync_logs", schemas.SYNC_LOGS))
+    assert [(r.sync_type, r.status) for r in runs.collect()] == [("auto", "success")] * 2
+    with pytest.raises(ValueError, match="starts after it ends"):
+        jobs.backfill_usage_range(spark, folder, start="2025-12-31", end="2025-12-01", store=store)
