@@ -14,21 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.text import free_name, text_function, utf8
+from spendlens.llm.text import free_name, plain_words, text_function, utf8
 
 WINDOW_WORDS = 13
 # Benchmark text that is sent to the workers at once, in bytes; a larger benchmark takes several passes.
 BLOCK_BYTES = 16_000_000
-# Digits, letters and everything beyond ASCII are parts of words; A-Z become lower case, the rest spaces.
-WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 WORD_TEXT = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 FOUND = "n_words long, hits array<struct<start:int,end:int>>, items array<string>"
 
 
-def normal_words(text: bytes) -> list[bytes]:
-    return text.translate(WORD_BYTES).split()
-
-
 class Passages:
     """The windows of some benchmark items, by the numbers of their words."""
 
@@ -36,7 +30,7 @@ class Passages:
         self.numbers: dict[bytes, int] = {}
         self.windows: dict[int, dict[bytes, set[str]]] = {}
         for item, text in items:
-            ids = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in normal_words(text)], np.int32)
+            ids = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in plain_words(text)], np.int32)
             length = min(window, len(ids))
             for start in range(len(ids) - length + 1) if length else ():
                 self.windows.setdefault(length, {}).setdefault(ids[start : start + length].tobytes(), set()).add(item)
@@ -97,7 +91,7 @@ def finder(passages: Passages):
     def work(texts: pa.Array, before: pa.Array):
         counts, hits, items = [], [], []
         for text, found in zip(utf8(texts), before.to_pylist()):
-            words = normal_words(text)
+            words = plain_words(text)
             spans, own = passages.find(words)
             if found:
                 spans += [(h["start"], h["end"]) for h in found["hits"]]

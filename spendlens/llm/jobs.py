@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import chat_format, mixing, pii, secret_scan, simhash, spot_signatures, token_counts
+from spendlens.llm import chat_format, context_mixing, mixing, pii, secret_scan, simhash, spot_signatures, token_counts, toxicity
 from spendlens.llm.decontamination import find_passages, hit_words, is_contaminated
 from spendlens.llm.text import span_text
 
@@ -43,6 +43,26 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *span_columns("secrets.spans", secret_scan.KINDS, secret_scan.PATTERN_KINDS))
 
 
+def part_of(parts: int) -> Column:
+    """A number from 0 to ``parts`` - 1 for each document, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability by a language model that learns from nine tenths of the documents."""
+    scored = context_mixing.score_texts(read(spark, data_dir, "documents"), part_of(10) != 0)
+    return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
+
+
+def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a grammar that learns from four fifths of the labelled documents."""
+    documents = read(spark, data_dir, "documents")
+    model = toxicity.train(documents, read(spark, data_dir, "labels").where(part_of(5) != 0))
+    scored = toxicity.score_toxicity(documents.select("doc_id", "text"), model)
+    score = F.col("toxicity.score")
+    return scored.select("doc_id", F.coalesce(part_of(5) == 0, F.lit(False)).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document, as counts, a hash of the kinds always reported, and all spans."""
     found = pii.find_personal_data(read(spark, data_dir, "documents").select("doc_id", "text"))

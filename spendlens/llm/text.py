@@ -16,6 +16,15 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+# Digits, letters and everything beyond ASCII are parts of words; A-Z become lower case, the rest spaces.
+WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text without its punctuation."""
+    return text.translate(WORD_BYTES).split()
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes; a missing text is empty."""
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
