@@ -43,7 +43,10 @@ class Source:
 
 @dataclass
 class Mix:
-    """A planned mix. ``pieces``: the part of each document in each block; ``slots``: the blocks of each shard."""
+    """A planned mix. ``pieces``: the part of each document in each block; ``slots``: the blocks of each shard.
+
+    Spark takes ``slots`` for as small as the list of shards, so joins with it ask for a merge, not a broadcast.
+    """
 
     sources: list[Source]
     pieces: DataFrame
@@ -180,7 +183,7 @@ def plan_mix(documents: DataFrame, doc_id: str = "doc_id", source: str = "source
 def taken_words(mix: Mix) -> DataFrame:
     """One row per document: doc_id, source, size and taken, the words that the mix has of it, repeats counted."""
     times = mix.slots.groupBy("source_number", "block").agg(F.count("*").alias("times"))
-    joined = mix.pieces.join(times, ["source_number", "block"], "left")
+    joined = mix.pieces.join(times.hint("merge"), ["source_number", "block"], "left")
     taken = F.sum(F.col("n_words") * F.coalesce("times", F.lit(0)))
     return joined.groupBy("source_number", "source", "chunk", "place", "doc_id", "size").agg(taken.alias("taken")).drop("chunk", "place")
 
@@ -193,6 +196,6 @@ def mix_documents(documents: DataFrame, **settings) -> DataFrame:
     mix = plan_mix(documents, with_text=True, **settings)
     parts = F.array_sort(F.collect_list(F.struct("place", "doc_id", "n_words", "text")))
     blocks = mix.pieces.where("n_words > 0").groupBy("source", "chunk", "source_number", "block").agg(parts.alias("parts"))
-    return mix.slots.join(blocks, ["source_number", "block"]).select(
+    return mix.slots.hint("merge").join(blocks, ["source_number", "block"]).select(
         "shard", "slot", "source", F.col("parts.doc_id").alias("doc_ids"),
         F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["n_words"]).alias("n_words"), F.array_join("parts.text", "\n\n").alias("text"))
