@@ -7,14 +7,12 @@ signatures. Sets are compared by their Jaccard likeness, and only those of simil
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
-from spendlens.llm.text import text_function, utf8, words
+from spendlens.llm.text import plain_words, text_function, utf8
 
 CHAIN_WORDS = 3
 # Very common words of four languages; a chain starts after each and passes over all of them.
@@ -24,16 +22,7 @@ ANCHORS = """
     le la les un une des du de et est sont dans que qui pour par sur avec pas en au
     el los las una y es son que del al se con por para su no lo
 """
-COMMON = frozenset(ANCHORS.encode().split())
-PUNCTUATION = b".,;:!?\"'()[]"
-KNOWN_WORDS = 300_000
-
-
-@lru_cache(maxsize=KNOWN_WORDS)
-def word_hash(word: bytes) -> int:
-    """0 for a common word, else a hash of the word without the punctuation around it."""
-    word = word.strip(PUNCTUATION)
-    return 0 if word in COMMON else xxh3_64_intdigest(word) or 1
+COMMON = np.unique(np.array([xxh3_64_intdigest(word) for word in ANCHORS.encode().split()], np.uint64))
 
 
 def signatures(text: bytes, chain: int = CHAIN_WORDS) -> np.ndarray:
@@ -41,11 +30,12 @@ def signatures(text: bytes, chain: int = CHAIN_WORDS) -> np.ndarray:
 
     A text with words but no chain of full length is one signature of all of its words; a text without words has none.
     """
-    parts = words(text)
-    hashes = np.fromiter(map(word_hash, parts), np.uint64, len(parts))
-    content = np.flatnonzero(hashes)
+    parts = plain_words(text)
+    hashes = np.fromiter(map(xxh3_64_intdigest, parts), np.uint64, len(parts))
+    common = COMMON[np.searchsorted(COMMON, hashes) % len(COMMON)] == hashes
+    content = np.flatnonzero(~common)
     # For each anchor, the number of the first content word after it.
-    after = np.searchsorted(content, np.flatnonzero(hashes == 0))
+    after = np.searchsorted(content, np.flatnonzero(common))
     after = after[after + chain <= len(content)]
     if not len(after):
         return np.array([xxh3_64_intdigest(b" ".join(parts))] if parts else [], np.uint64)
