@@ -66,10 +66,11 @@ def steps(text: bytes) -> np.ndarray:
 
 
 def log_chances(counts: np.ndarray) -> np.ndarray:
-    """The log probability of each next character, by the counts of steps."""
-    table = counts.reshape(N_SYMBOLS, N_SYMBOLS)[:, 1:] + 0.5
-    logs = np.log(table / table.sum(axis=1, keepdims=True))
-    return np.hstack([np.zeros((N_SYMBOLS, 1)), logs]).ravel()
+    """The log probability of each next character by the counts of steps, held near that of the character alone."""
+    table = counts.reshape(N_SYMBOLS, N_SYMBOLS)[:, 1:]
+    alone = table.sum(axis=0) + 0.5
+    table = table + 10 * alone / alone.sum()
+    return np.hstack([np.zeros((N_SYMBOLS, 1)), np.log(table / table.sum(axis=1, keepdims=True))]).ravel()
 
 
 def count_ordinary(batches):
