@@ -144,10 +144,14 @@ def fit(matches: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression, held near their first values where labels are few."""
     first = np.array([START_SCORE, *KINDS.values()])
     inputs, weights = np.hstack([np.ones((len(matches), 1)), matches]), first.copy()
-    for _ in range(30):  # Newton's method
+    loss = lambda w: np.logaddexp(0, inputs @ w).sum() - toxic @ (inputs @ w) + 2 * ((w - first) ** 2).sum()
+    for _ in range(30):  # Newton's method; a step that makes the loss larger is halved
         chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
         slope = inputs.T @ (toxic - chance) - 4 * (weights - first)
-        weights = weights + np.linalg.solve((inputs * (chance * (1 - chance))[:, None]).T @ inputs + 4 * np.eye(len(first)), slope)
+        step = np.linalg.solve((inputs * (chance * (1 - chance))[:, None]).T @ inputs + 4 * np.eye(len(first)), slope)
+        while loss(weights + step) > loss(weights) and np.abs(step).max() > 1e-6:
+            step = step / 2
+        weights = weights + step
     return weights
 
 
