@@ -37,7 +37,7 @@ def account_card(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> Da
 
 def build_outbox(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
     """One message per alert per configured channel."""
-    out = N.build_outbox(_rendered(Tables(spark, data_dir), as_of))
+    out = N.build_outbox(_rendered(Tables(spark, data_dir), as_of), str(as_of))
     return out.select("alert_config_id", "entity_id", "channel", "target", "message")
 
 
@@ -82,7 +82,7 @@ def deliver_notifications(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_
     """
     store = work_dir(spark, "deliver")
     alert_check(spark, data_dir, as_of, store=store)
-    outbox = spark.read.parquet(f"{store}/outbox")
+    outbox = sinks.read_if_present(spark, f"{store}/outbox", schemas.OUTBOX)
     deliveries = sinks.read_if_present(spark, f"{store}/deliveries", sinks.DELIVERY_SCHEMA)
     result = sinks.deliver(sinks.pending_messages(outbox, deliveries), transport)
     result.write.mode("append").parquet(f"{store}/deliveries")

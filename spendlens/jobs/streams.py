@@ -23,8 +23,8 @@ def stream_daily_usage(spark: SparkSession, data_dir: str, lateness_days: int =
     if store is None:
         store = work_dir(spark, "stream-usage")
         seed_usage_store(t.usage, f"{store}/daily_usage")
-    q = SU.stream_daily_usage(spark, data_dir, f"{store}/rollup", f"{store}/checkpoint", lateness_days,
-                              file_glob="billing_export.parquet", usage_store=f"{store}/daily_usage")
+    q = SU.stream_daily_usage(spark, f"{data_dir}/billing_export.parquet*", f"{store}/rollup", f"{store}/checkpoint",
+                              lateness_days, usage_store=f"{store}/daily_usage")
     q.awaitTermination()
     return SU.read_rollup(spark, f"{store}/rollup")
 
@@ -34,7 +34,7 @@ def stream_alert_check(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF,
     """Streams stored daily usage through the alert check; returns the incidents it opened."""
     t = Tables(spark, data_dir)
     store = store or work_dir(spark, "stream-alerts")
-    q = SA.stream_alert_check(spark, data_dir, store, t.rules, t.incidents, t.accounts, t.projects,
-                              clock=lambda: as_of, file_glob="daily_usage.parquet")
+    q = SA.stream_alert_check(spark, f"{data_dir}/daily_usage.parquet*", store, t.rules, t.incidents, t.accounts, t.projects,
+                              clock=lambda: as_of)
     q.awaitTermination()
     return sinks.read_if_present(spark, f"{store}/incidents", schemas.ALERT_INCIDENTS)

@@ -125,4 +125,4 @@ def list_incidents(incidents: DataFrame, rules: DataFrame, users: DataFrame, sta
     threshold = F.when(F.col("_type") == "relative", F.concat(F.lit("+"), pct, F.lit("%"))).otherwise(
         money_text("threshold"))
     return j.select("id", "created_at", target.alias("target"), money_text("cost").alias("cost_text"),
-                    threshold.alias("threshold_text"), "status", "username")
+                    threshold.alias("threshold_text"), "status", "username").orderBy(F.desc_nulls_last("created_at"), F.desc("id"))

@@ -180,13 +180,13 @@ def webhook_payload(content: Column) -> Column:
                               F.struct(content.alias("content")).alias("markdown")))
 
 
-def build_outbox(cards: DataFrame) -> DataFrame:
+def build_outbox(cards: DataFrame, check_time: str) -> DataFrame:
     """One message per alert per configured channel.
 
     A channel is configured when its target (``webhook_url``, ``email``) is
     non-NULL and non-empty; an alert with neither yields no message. Webhook
     messages carry their JSON payload; ``message_id`` is stable for an alert,
-    channel and check date, so a replayed check writes the same ids.
+    check time, so a replayed check writes the same ids and a later one new ids.
     """
     channels = F.array(
         F.when(F.coalesce(F.col("webhook_url"), F.lit("")) != "",
@@ -200,6 +200,6 @@ def build_outbox(cards: DataFrame) -> DataFrame:
     payload = F.when(F.col("channel") == "webhook", webhook_payload(F.col("message")))
     return out.select(
         F.sha2(F.concat_ws("|", F.col("alert_config_id").cast("string"), F.col("entity_id"),
-                           F.col("channel"), F.col("check_date").cast("string")), 256).alias("message_id"),
+                           F.col("channel"), F.lit(check_time)), 256).alias("message_id"),
         "alert_config_id", "check_date", "entity_id", "channel", "target", "message",
         payload.alias("payload"))

@@ -70,7 +70,7 @@ def run_alert_check(usage: DataFrame, rules: DataFrame, incidents: DataFrame, ac
     _, rendered = evaluate_and_render(usage, rules, incidents, accounts, projects, as_of, labels)
     rendered = materialize(rendered)
     check_time = as_timestamp(as_of).strftime("%Y-%m-%dT%H:%M:%S")
-    outbox = N.build_outbox(rendered).withColumn("check_time", F.lit(check_time))
+    outbox = N.build_outbox(rendered, check_time).withColumn("check_time", F.lit(check_time))
     (outbox.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("check_time").parquet(outbox_path))
     new = open_incidents(rendered, as_of)

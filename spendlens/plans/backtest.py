@@ -76,8 +76,8 @@ def replay_alert_history(spark: SparkSession, usage: DataFrame, rules: DataFrame
     initial = incidents.where(F.col("created_at") < F.lit(first_ts).cast("timestamp_ntz"))
     created, handled_at = secs(F.col("created_at")), secs(F.col("handled_at"))
     pending_hi = F.when(F.col("status") == "pending", created + F.lit(pending_hours * 3600)).when(
-        F.col("status") == "handled",
-        F.least(created + F.lit(pending_hours * 3600), F.coalesce(handled_at - F.lit(1), F.lit(None))))
+        (F.col("status") == "handled") & F.col("handled_at").isNotNull(),
+        F.least(created + F.lit(pending_hours * 3600), handled_at - F.lit(1)))
     pend = (A.incident_keys(initial).where(F.col("status").isin("pending", "handled"))
             .select("alert_config_id", "dimension", "entity_id",
                     F.lit(None).cast("long").alias("_lo"), pending_hi.alias("_hi"))

@@ -132,11 +132,13 @@ APP_USERS = T.StructType([
 OUTBOX = T.StructType([
     T.StructField("message_id", T.StringType()),
     T.StructField("alert_config_id", T.IntegerType()),
+    T.StructField("check_date", T.DateType()),
     T.StructField("entity_id", T.StringType()),
     T.StructField("channel", T.StringType()),
     T.StructField("target", T.StringType()),
     T.StructField("message", T.StringType()),
     T.StructField("payload", T.StringType()),
+    T.StructField("check_time", T.StringType()),
 ])
 
 TABLES = {

@@ -74,7 +74,7 @@ def webhook_transport(timeout: float = 10.0) -> Transport:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
                 return ("sent" if 200 <= resp.status < 300 else "failed"), f"HTTP {resp.status}"
         except Exception as exc:  # a failed send is recorded, never fatal to the batch
-            return "failed", f"{type(exc).__name__}: {exc}"[:500]
+            return "failed", f"{type(exc).__name__}: {exc}"
 
     return send
 

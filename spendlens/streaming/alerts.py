@@ -33,7 +33,7 @@ BATCH_CLOCK = schemas.T.StructType([
 def stream_alert_check(spark: SparkSession, usage_source: str, store: str, rules: DataFrame,
                        incidents: DataFrame, accounts: DataFrame, projects: DataFrame,
                        clock: Callable[[], object], base_usage: DataFrame | None = None,
-                       available_now: bool = True, file_glob: str | None = None) -> StreamingQuery:
+                       available_now: bool = True) -> StreamingQuery:
     """Starts the check over a stream of daily-usage files.
 
     ``store`` holds the streamed usage, appended incidents, outbox, batch clock
@@ -60,10 +60,7 @@ def stream_alert_check(spark: SparkSession, usage_source: str, store: str, rules
         current = incidents.unionByName(sinks.read_if_present(spark, inc_path, schemas.ALERT_INCIDENTS))
         run_alert_check(usage, rules, current, accounts, projects, as_of, inc_path, outbox_path)
 
-    reader = spark.readStream.schema(schemas.DAILY_USAGE)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    source = reader.parquet(usage_source)
+    source = spark.readStream.schema(schemas.DAILY_USAGE).parquet(usage_source)
     writer = source.writeStream.foreachBatch(each).option("checkpointLocation", f"{store}/progress")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -62,12 +62,11 @@ def merge_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, part
 
 def stream_daily_usage(spark: SparkSession, source_dir: str, rollup_path: str, checkpoint_path: str,
                        lateness_days: int = 5, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, file_glob: str | None = None,
-                       usage_store: str | None = None) -> StreamingQuery:
+                       available_now: bool = True, usage_store: str | None = None) -> StreamingQuery:
     """Starts the streaming rollup from a folder of billing-export files.
 
-    ``file_glob`` limits the files read from ``source_dir`` (for example one
-    table's file in a folder of tables).
+    ``source_dir`` may be a pattern, such as one that fits a table whether it is
+    one file or a folder of part files.
     The source schema is declared. Progress and the partial sums live under
     ``checkpoint_path``; restarting with the same paths resumes without double
     counting. With ``available_now`` the query processes what is there and stops.
@@ -75,8 +74,6 @@ def stream_daily_usage(spark: SparkSession, source_dir: str, rollup_path: str, c
     reader = spark.readStream.schema(schemas.BILLING_EXPORT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     items = counted_items(flatten_billing_export(reader.parquet(source_dir)), lateness_days)
     partials = checkpoint_path.rstrip("/") + "/partials"
 

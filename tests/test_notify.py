@@ -46,7 +46,7 @@ def test_outbox_channels(spark):
          (3, "p3", None, "x@example.invalid", "card-3")],
         "alert_config_id int, entity_id string, webhook_url string, email string, card string",
     ).withColumn("check_date", F.lit("2024-01-31").cast("date"))
-    out = build_outbox(cards)
+    out = build_outbox(cards, "2026-01-01 12:00:00")
     got = sorted((r.alert_config_id, r.channel, r.target) for r in out.collect())
     assert got == [(1, "email", "ops@example.invalid"), (1, "webhook", "https://hooks.invalid/a"),
                    (3, "email", "x@example.invalid")]

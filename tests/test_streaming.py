@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import cents, exact
 from spendlens.operators.ingest import ROLLUP_KEY
+from spendlens.jobs import streams
 from spendlens.session import work_dir
 from spendlens.sources import schemas
 from spendlens.sources.readers import flatten_billing_export
@@ -62,3 +63,10 @@ def test_stream_equals_batch_with_restart(spark):
     run()  # nothing new: nothing changes
     assert rows_of(read_rollup(spark, f"{root}/rollup")) == rows_of(batch_rollup(raw))
     assert raw.where(F.col("export_time") > F.col("usage_end_time") + F.expr("INTERVAL 5 DAYS")).count() > 0
+
+
+def test_streamed_table_may_be_a_folder_of_files(spark):
+    raw, data = line_items(spark), work_dir(spark, "test-folder-table")
+    raw.repartition(3).write.parquet(f"{data}/billing_export.parquet")
+    spark.createDataFrame([], schemas.DAILY_USAGE).write.parquet(f"{data}/daily_usage.parquet")
+    assert rows_of(streams.stream_daily_usage(spark, data)) == rows_of(batch_rollup(raw))
