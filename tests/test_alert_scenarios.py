@@ -3,6 +3,8 @@
 Check time 2024-01-31 12:00 UTC: yesterday Y = 2024-01-30, a week earlier H = 2024-01-23.
 """
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,16 +61,11 @@ def test_account_threshold_names_the_account(spark):
     assert "`A1` (Acme)" in c[(1, "A1")] and "$150.00" in c[(1, "A1")]
 
 
-def test_account_top_three_with_shares(spark):
-    u = usage(spark, [("pa", "A1", "s", Y, 500), ("pb", "A1", "s", Y, 400), ("pc", "A1", "s", Y, 200),
-                      ("pd", "A1", "s", Y, 100)])
-    r = rules(spark, dict(dimension="billing", threshold=1000.0, billing_account_ids=["A1"]))
-    card = cards(spark, u, r)[(1, "A1")]
-    assert "$1200.00" in card
-    assert "> 1. `pa` : **$500.00** (41.7%)" in card
-    assert "> 2. `pb` : **$400.00** (33.3%)" in card
-    assert "> 3. `pc` : **$200.00** (16.7%)" in card
-    assert "`pd`" not in card
+def test_tied_projects_of_an_account_are_listed_by_id(spark):
+    day = [("zeta", "db", 30), ("omega", "db", 30), ("mid", "db", 20), ("mid", "web", 25), ("alpha", "web", 30)]
+    u = usage(spark, [(project, "B7", service, Y, cost) for project, service, cost in day])
+    card = cards(spark, u, rules(spark, dict(dimension="billing", threshold=90.0)))[(1, "B7")]
+    assert re.findall(r"\d\. `(\w+)`.*\((.*)%\)", card) == [("mid", "33.3"), ("alpha", "22.2"), ("omega", "22.2")]
 
 
 def test_account_growth_shares(spark):
