@@ -36,8 +36,11 @@ def account_card(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> Da
 
 
 def build_outbox(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
-    """One message per alert per configured channel."""
-    out = N.build_outbox(_rendered(Tables(spark, data_dir), as_of), str(as_of))
+    """Writes the check's outbox, one message per alert per configured channel, each with the status ``queued``."""
+    store = work_dir(spark, "outbox")
+    N.build_outbox(_rendered(Tables(spark, data_dir), as_of), str(as_of)).write.parquet(f"{store}/outbox")
+    out = sinks.read_if_present(spark, f"{store}/outbox", schemas.OUTBOX)
+    sinks.queued(out).write.parquet(f"{store}/deliveries")
     return out.select("alert_config_id", "entity_id", "channel", "target", "message")
 
 

@@ -100,14 +100,14 @@ def check_unique_batch(batch: DataFrame) -> int:
     """Fails when two batch rows share a merge key; returns the batch's row count.
 
     One aggregation over the keys gives both numbers; only when keys repeat
-    are a few of them read back for the error message.
+    are a few of them read back, as examples for the error message.
     """
     per_key = batch.groupBy(*USAGE_KEY).count()
     rows, repeated = per_key.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 1)).first()
     if repeated:
         dup = per_key.where(F.col("count") > 1).limit(5).collect()
         keys = ", ".join(str(tuple(r[c] for c in USAGE_KEY)) for r in dup)
-        raise ValueError(f"batch has more than one row for merge key(s): {keys}")
+        raise ValueError(f"batch has more than one row for {repeated} merge key(s), such as {keys}")
     return int(rows)
 
 

@@ -22,7 +22,9 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """A Parquet folder with its declared schema, or no rows when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -99,6 +101,12 @@ def deliver(outbox: DataFrame, transport: Transport = log_transport) -> DataFram
             .mapInPandas(send_all, DELIVERY_SCHEMA))
 
 
+def queued(outbox: DataFrame) -> DataFrame:
+    """The first delivery status of each outbox row: waiting to be sent."""
+    return outbox.select("message_id", "channel", "target", F.lit("queued").alias("status"),
+                         F.lit(None).cast("string").alias("detail"))
+
+
 def pending_messages(outbox: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Outbox rows without a successful delivery yet."""
     done = deliveries.where(F.col("status").isin("sent", "logged")).select("message_id").distinct()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -156,3 +157,14 @@ def test_report_export_has_display_headers_and_refuses_empty(spark):
     assert rows == {"p1": ("", "0.00", "5.00", "5.00"), "p2": ("Unknown", "7.00", "0.00", "7.00")}
     with pytest.raises(ValueError):
         sinks.export_usage_report(summary.limit(0), folder, "2024-01-01", "2024-01-03")
+
+
+def test_account_sync_stores_unique_ids_and_repeats(spark, data_root, tmp_path):
+    from spendlens.jobs import admin
+
+    folder = os.path.join(data_root, "sf0.001")
+    once = admin.sync_billing_accounts(spark, folder, path=str(tmp_path / "billing_accounts.parquet"))
+    assert once.count() == once.select("id").distinct().count() == once.select("billing_account_id").distinct().count()
+    pages = flatten_account_pages(spark.read.parquet(f"{folder}/account_pages.parquet"))
+    again = L.sync_billing_accounts(once, pages, "2026-01-02 16:00:00")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, once.collect()))

@@ -115,3 +115,23 @@ def test_sync_job_twice_gives_the_same_table(spark, data_root):
     assert [(r.sync_type, r.status) for r in runs.collect()] == [("auto", "success")] * 2
     with pytest.raises(ValueError, match="starts after it ends"):
         jobs.backfill_usage_range(spark, folder, start="2025-12-31", end="2025-12-01", store=store)
+
+
+def test_stop_during_the_swap_loses_no_stored_row(spark, monkeypatch):
+    usage_path = f"{work_dir(spark, 'test-stop')}/daily_usage"
+    S.seed_usage_store(_stored(spark), usage_path)
+
+    def removes_and_stops(df, path, column):
+        for name in os.listdir(f"{path}/usage_date=2024-01-20"):
+            os.remove(f"{path}/usage_date=2024-01-20/{name}")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S.sinks, "overwrite_partitions", removes_and_stops)
+        with pytest.raises(RuntimeError, match="stopped"):
+            S.merge_into_store(spark, usage_path, _batch(spark), "2024-01-21 12:00:00", usage_path + "-staging")
+    assert S.read_usage_store(spark, usage_path).count() == 1
+    for _ in range(2):
+        S.merge_into_store(spark, usage_path, _batch(spark), "2024-01-21 12:00:00", usage_path + "-staging")
+        rows = sorted((r.project_id, r.billing_account_id or "", str(r.cost)) for r in S.read_usage_store(spark, usage_path).collect())
+        assert rows == [("p", "", "9.99"), ("p", "A", "1.00"), ("q", "B", "4.00")]
