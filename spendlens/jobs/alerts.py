@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.dates import as_timestamp, utc_date
 from spendlens.jobs.common import SNAPSHOT_AS_OF, Tables
 from spendlens.operators import alerts as A
 from spendlens.operators import usage as U
-from spendlens.operators.rules import rule_windows as _rule_windows
+from spendlens.operators.rules import normalize_rules, rule_windows as _rule_windows
 
 
 def _windows(t: Tables, as_of):
@@ -164,3 +165,27 @@ def rule_breach_history(spark: SparkSession, data_dir: str, first="2025-12-01",
     latest = A.summarize_checks(A.placed_costs(t.usage, scan))
     return (latest.groupBy("check_date", "alert_config_id")
             .agg(F.count(F.lit(1)).alias("entities"), F.max("usage_date").alias("latest_day")))
+
+
+def explain_alert_check(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    """For each breach of a check, whether it was notified or what kept it quiet."""
+    t = Tables(spark, data_dir)
+    return A.explain_alerts(_evaluation(t, as_of, suppress=False), t.incidents, as_of)
+
+
+DRY_RUN_CHECKS = ("2025-11-01 12:00:00", "2025-12-01 12:00:00", "2025-12-15 12:00:00", "2026-01-01 12:00:00")
+
+
+def rule_dry_run_at(spark: SparkSession, data_dir: str, checks=DRY_RUN_CHECKS) -> DataFrame:
+    """How many entities each drafted rule would catch at several check times; incidents suppress nothing."""
+    t = Tables(spark, data_dir)
+    unset = {c: F.lit(None).cast("string") for c in ("email", "webhook_url")}
+    drafts = normalize_rules(t.raw("rule_drafts")).withColumns(unset | {"is_active": F.lit(True)})
+    times = spark.createDataFrame([(as_timestamp(c), utc_date(c)) for c in checks], "_time timestamp_ntz, check_date date")
+    scan = A.plan_rule_scan(_rule_windows(drafts, check_dates=sorted({utc_date(c) for c in checks})))
+    found = (A.summarize_checks(A.placed_costs(t.usage, scan)).groupBy("alert_config_id", "check_date")
+             .agg(F.count("*").alias("entities"), F.max("usage_date").alias("latest_day")))
+    return (scan.windows.select("alert_config_id", "check_date").join(F.broadcast(times), "check_date")
+            .join(found, ["alert_config_id", "check_date"], "left")
+            .select(F.col("alert_config_id").cast("long").alias("draft_id"), F.col("_time").cast("timestamp").alias("check_time"),
+                    F.coalesce("entities", F.lit(0)).cast("long").alias("entities"), "latest_day"))

@@ -102,3 +102,30 @@ SELECT project.id AS project_id, billing_account_id, service.description AS serv
 FROM billing_export
 WHERE project.id IS NOT NULL AND export_time <= usage_end_time + INTERVAL 5 DAY
 GROUP BY ALL"""
+
+BACKFILL_PLAN_SQL = f"""
+WITH items AS (
+  SELECT {_DAY} AS usage_date, export_time, partition_date, CAST(cost AS DECIMAL(38,6)) AS c
+  FROM billing_export WHERE project.id IS NOT NULL
+),
+days AS (SELECT DISTINCT usage_date FROM items),
+syncs AS (
+  SELECT d.usage_date, s.* FROM days d JOIN sync_logs s ON d.usage_date BETWEEN s.target_start_date AND s.target_end_date
+  WHERE s.status = 'success' AND s.created_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY d.usage_date ORDER BY s.created_at DESC, s.id DESC) = 1
+),
+marked AS (
+  SELECT i.usage_date, i.c, s.id, s.created_at,
+         coalesce(i.export_time <= s.created_at AT TIME ZONE 'UTC'
+                  AND i.partition_date BETWEEN s.target_start_date AND s.target_end_date + 5, false) AS seen
+  FROM items i LEFT JOIN syncs s USING (usage_date)
+)
+SELECT usage_date, any_value(id) AS sync_id, any_value(created_at) AS synced_at, count(*) FILTER (NOT seen) AS missing_rows,
+       CAST(round(sum(c) FILTER (NOT seen), 2) AS DECIMAL(18,2)) AS missing_cost,
+       CAST(round(sum(c), 2) AS DECIMAL(18,2)) AS total_cost
+FROM marked GROUP BY usage_date HAVING count(*) FILTER (NOT seen) > 0"""
+
+REPAIR_DAILY_USAGE_SQL = """
+SELECT * FROM daily_usage
+QUALIFY row_number() OVER (PARTITION BY project_id, billing_account_id, service_description, usage_date
+                           ORDER BY last_updated DESC NULLS LAST, id DESC) = 1"""

@@ -1,4 +1,8 @@
-"""Dashboard report jobs over the stored rollup, or straight from line items."""
+"""Dashboard report jobs over the stored rollup, or straight from line items.
+
+``filters`` are the dashboard's: ``project_id``, ``billing_account_id`` and ``service_description``, each an exact
+value, alone or together. An empty one filters nothing.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.jobs.common import Tables
 from spendlens.operators import ingest as I
 from spendlens.operators import reports as R
-from spendlens.operators.usage import filter_usage as _filter
+from spendlens.operators.usage import filter_usage as _filter, matches
 
 PERIOD = ("2025-07-01", "2025-12-31")
 
@@ -16,16 +20,21 @@ def _rows(t: Tables, start, end, project_id="", billing_account_id="", service_d
     return _filter(t.usage, start, end, project_id, billing_account_id, service_description)
 
 
+def _export_rows(t: Tables, start, end, grace_days: int, by_account: bool = True, **filters: str):
+    return R.export_rows(I.export_window(t.export, start, end, grace_days).where(matches(**filters)), by_account)
+
+
 def filter_usage(spark: SparkSession, data_dir: str, start="2025-12-01", end="2025-12-31", project_id="",
                  billing_account_id="", service_description="Object Storage") -> DataFrame:
     """Stored usage rows in a date range with optional exact matches."""
     return _rows(Tables(spark, data_dir), start, end, project_id, billing_account_id, service_description)
 
 
-def service_daily_costs(spark: SparkSession, data_dir: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
+def service_daily_costs(spark: SparkSession, data_dir: str, start=PERIOD[0], end=PERIOD[1],
+                        **filters: str) -> DataFrame:
     """Cost per service and day over the period, with the number of projects using it."""
     from spendlens.operators.usage import service_daily_costs as per_service
-    return per_service(_rows(Tables(spark, data_dir), start, end))
+    return per_service(_rows(Tables(spark, data_dir), start, end, **filters))
 
 
 def usage_summary(spark: SparkSession, data_dir: str, start=PERIOD[0], end=PERIOD[1], project_id="",
@@ -43,42 +52,43 @@ def usage_trend(spark: SparkSession, data_dir: str, start=PERIOD[0], end=PERIOD[
     return R.usage_trend(_rows(t, start, end, project_id, billing_account_id, service_description), min_cost)
 
 
-def usage_kpis(spark: SparkSession, data_dir: str, start=PERIOD[0], end=PERIOD[1], min_cost: float = 50) -> DataFrame:
+def usage_kpis(spark: SparkSession, data_dir: str, start=PERIOD[0], end=PERIOD[1], min_cost: float = 50,
+               **filters: str) -> DataFrame:
     """Grand total and number of projects after the minimum-cost filter."""
     t = Tables(spark, data_dir)
-    return R.usage_kpis(R.usage_summary(_rows(t, start, end), t.accounts, None, min_cost))
+    return R.usage_kpis(R.usage_summary(_rows(t, start, end, **filters), t.accounts, None, min_cost))
 
 
 def top_projects(spark: SparkSession, data_dir: str, start=PERIOD[0], end=PERIOD[1], min_cost: float = 0,
-                 k: int = 10) -> DataFrame:
+                 k: int = 10, **filters: str) -> DataFrame:
     """The ten costliest projects of the period."""
     t = Tables(spark, data_dir)
-    return R.top_projects(R.usage_summary(_rows(t, start, end), t.accounts, None, min_cost), k)
+    return R.top_projects(R.usage_summary(_rows(t, start, end, **filters), t.accounts, None, min_cost), k)
 
 
 def top_projects_on_day(spark: SparkSession, data_dir: str, start=PERIOD[0], end=PERIOD[1], day="2025-12-15",
-                        k: int = 10) -> DataFrame:
+                        k: int = 10, **filters: str) -> DataFrame:
     """The ten projects costing most on one day, among the period's projects."""
     t = Tables(spark, data_dir)
-    rows = _rows(t, start, end)
+    rows = _rows(t, start, end, **filters)
     summary = R.usage_summary(rows, t.accounts, None, 0)
     return R.top_projects_on_day(summary, R.project_days(rows), day, k)
 
 
 def trend_top_n_other(spark: SparkSession, data_dir: str, start=PERIOD[0], end=PERIOD[1], min_cost: float = 0,
-                      n: int = 10) -> DataFrame:
+                      n: int = 10, **filters: str) -> DataFrame:
     """Daily series of the period's top projects plus Other."""
     t = Tables(spark, data_dir)
-    rows = _rows(t, start, end)
+    rows = _rows(t, start, end, **filters)
     summary = R.usage_summary(rows, t.accounts, None, min_cost)
     return R.trend_top_n_other(R.usage_trend(rows, min_cost), R.project_days(rows), summary, n)
 
 
 def usage_sheet(spark: SparkSession, data_dir: str, start="2025-12-01", end="2025-12-31",
-                min_cost: float = 0) -> DataFrame:
+                min_cost: float = 0, **filters: str) -> DataFrame:
     """Project-by-day matrix in long form, every day of the range present."""
     t = Tables(spark, data_dir)
-    rows = _rows(t, start, end)
+    rows = _rows(t, start, end, **filters)
     summary = R.usage_summary(rows, t.accounts, t.projects, min_cost)
     return R.usage_sheet(summary, R.project_days(rows), start, end)
 
@@ -108,18 +118,18 @@ def dedupe_project_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_summary_from_export(spark: SparkSession, data_dir: str, start="2025-10-01", end="2025-12-31",
-                              grace_days: int = 5, min_cost: float = 0) -> DataFrame:
+                              grace_days: int = 5, min_cost: float = 0, **filters: str) -> DataFrame:
     """Per-project summary straight from line items, with account names."""
     t = Tables(spark, data_dir)
-    rows = R.export_rows(I.export_window(t.export, start, end, grace_days), by_account=True)
+    rows = _export_rows(t, start, end, grace_days, **filters)
     return R.usage_summary(rows, t.accounts, None, min_cost, rounded=True)
 
 
 def usage_trend_from_export(spark: SparkSession, data_dir: str, start="2025-10-01", end="2025-12-31",
-                            grace_days: int = 5, min_cost: float = 0) -> DataFrame:
+                            grace_days: int = 5, min_cost: float = 0, **filters: str) -> DataFrame:
     """Daily trend straight from line items."""
     t = Tables(spark, data_dir)
-    rows = R.export_rows(I.export_window(t.export, start, end, grace_days), by_account=False)
+    rows = _export_rows(t, start, end, grace_days, by_account=False, **filters)
     return R.usage_trend(rows, min_cost, rounded=True)
 
 
@@ -132,19 +142,19 @@ def report_totals_reconcile(spark: SparkSession, data_dir: str, start=PERIOD[0],
 
 
 def usage_trend_long(spark: SparkSession, data_dir: str, start=PERIOD[0], end=PERIOD[1],
-                     min_cost: float = 0) -> DataFrame:
+                     min_cost: float = 0, **filters: str) -> DataFrame:
     """The trend as (day, project, cost) rows, for charts and very many projects."""
-    return R.usage_trend_long(_rows(Tables(spark, data_dir), start, end), min_cost)
+    return R.usage_trend_long(_rows(Tables(spark, data_dir), start, end, **filters), min_cost)
 
 
 def export_usage_report(spark: SparkSession, data_dir: str, start="2025-12-01", end="2025-12-31",
-                        folder: str | None = None) -> DataFrame:
+                        folder: str | None = None, **filters: str) -> DataFrame:
     """Writes the December usage sheet as CSV with display headers; returns what was written."""
     from spendlens.session import work_dir
     from spendlens.sources import sinks
 
     t = Tables(spark, data_dir)
-    summary = R.usage_summary(_rows(t, start, end), t.accounts, t.projects, 0)
+    summary = R.usage_summary(_rows(t, start, end, **filters), t.accounts, t.projects, 0)
     path = sinks.export_usage_report(summary, folder or work_dir(spark, "reports"), start, end)
     return sinks.read_csv_export(spark, path)
 
@@ -156,3 +166,20 @@ def export_accounts(spark: SparkSession, data_dir: str, folder: str | None = Non
 
     path = sinks.export_accounts(Tables(spark, data_dir).accounts, folder or work_dir(spark, "exports"))
     return sinks.read_csv_export(spark, path)
+
+
+def dashboard_report(spark: SparkSession, data_dir: str, start="2025-10-01", end="2025-12-31", min_cost: float = 10,
+                     grace_days: int = 5, project_id="", billing_account_id="",
+                     service_description="Elastic Compute") -> DataFrame:
+    """All figures of the dashboard under one filter, from the stored rollup and from the line items."""
+    t = Tables(spark, data_dir)
+    filters = {"project_id": project_id, "billing_account_id": billing_account_id, "service_description": service_description}
+    stored = R.project_days(_rows(t, start, end, **filters))
+    export = R.project_days(_export_rows(t, start, end, grace_days, **filters), rounded=True)
+    return R.dashboard_report({"stored": stored, "export": export}, start, end, min_cost)
+
+
+def customer_monthly_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer and sales rep cost per month and currency."""
+    t = Tables(spark, data_dir)
+    return R.customer_monthly_costs(t.usage, t.projects)

@@ -186,3 +186,14 @@ FROM daily_usage WHERE usage_date BETWEEN DATE '2025-07-01' AND DATE '2025-12-31
 DEDUPE_PROJECT_INFO_SQL = """
 SELECT project_id, p[2] AS customer_name, p[4] AS sales_rep
 FROM (SELECT project_id, min((customer_name IS NULL, customer_name, sales_rep IS NULL, sales_rep)) AS p FROM project_info GROUP BY project_id)"""
+
+CUSTOMER_MONTHLY_COSTS_SQL = f"""WITH {_rows('0001-01-01', '9999-12-31')},
+owners AS (
+  SELECT * FROM project_info
+  QUALIFY row_number() OVER (PARTITION BY project_id ORDER BY customer_name NULLS LAST, sales_rep NULLS LAST) = 1
+)
+SELECT CAST(date_trunc('month', usage_date) AS DATE) AS usage_month,
+       CASE WHEN o.project_id IS NULL THEN 'Unknown' ELSE customer_name END AS customer,
+       CASE WHEN o.project_id IS NULL THEN 'Unknown' ELSE sales_rep END AS rep,
+       currency, count(DISTINCT r.project_id) AS projects, CAST(sum(c) AS DECIMAL(18,2)) AS cost
+FROM rows r LEFT JOIN owners o ON r.project_id = o.project_id GROUP BY ALL"""

@@ -344,7 +344,7 @@ def dimension_name(is_billing) -> F.Column:
 
 def incident_keys(incidents: DataFrame) -> DataFrame:
     """Each incident keyed both ways: (rule, project) and (rule, account)."""
-    base = incidents.select("alert_config_id", "project_id", "billing_account_id",
+    base = incidents.select("id", "alert_config_id", "project_id", "billing_account_id",
                             "status", "created_at", "handled_at")
     proj = base.select("*", F.lit("project").alias("dimension"), F.col("project_id").alias("entity_id"))
     acct = base.select("*", F.lit("billing").alias("dimension"),
@@ -493,6 +493,31 @@ def evaluate_alerts(usage: DataFrame, windows: DataFrame, incidents: DataFrame |
     return Evaluation(scan, placed, cand, alerts, usage)
 
 
+def explain_alerts(evaluation: Evaluation, incidents: DataFrame, as_of, pending_hours: int = 24,
+                   handled_days: int = 3) -> DataFrame:
+    """What became of each latest breach: ``handled``, ``pending``, ``no_channel`` or ``notified``.
+
+    The first two name the latest incident that kept the breach quiet, by the rules of ``suppress_handled`` and
+    ``suppress_pending``.
+    """
+    def recent(column: str, **back) -> F.Column:
+        return F.col(column) >= F.lit(as_timestamp(as_of) - dt.timedelta(**back)).cast("timestamp_ntz")
+
+    handled = (incidents.where((F.col("status") == "handled") & recent("handled_at", days=handled_days))
+               .groupBy(F.col("project_id").alias("entity_id"), F.lit("project").alias("dimension"))
+               .agg(F.max(F.struct("handled_at", "id")).alias("_handled")))
+    pending = (incident_keys(incidents).where((F.col("status") == "pending") & recent("created_at", hours=pending_hours))
+               .groupBy("alert_config_id", "dimension", "entity_id").agg(F.max(F.struct("created_at", "id")).alias("_pending")))
+    reachable = (F.coalesce(F.col("webhook_url"), F.lit("")) != "") | (F.coalesce(F.col("email"), F.lit("")) != "")
+    channels = evaluation.scan.windows.select("alert_config_id", reachable.alias("_reachable"))
+    outcome = (F.when(F.col("_handled").isNotNull(), "handled").when(F.col("_pending").isNotNull(), "pending")
+               .when(~F.col("_reachable"), "no_channel").otherwise("notified"))
+    return (evaluation.candidates.join(handled, ["entity_id", "dimension"], "left")
+            .join(pending, ["alert_config_id", "dimension", "entity_id"], "left").join(channels, "alert_config_id")
+            .select("alert_config_id", "entity_id", "usage_date", "cost", outcome.alias("outcome"),
+                    F.coalesce("_handled.id", "_pending.id").alias("incident_id")))
+
+
 ALERT_OUTPUT = ["alert_config_id", "dimension", "entity_id", "usage_date", "cost",
                 "history_date", "history_cost", "change_ratio"]
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import as_date, day_text, utc_date
 from spendlens.functions.money import cents
+from spendlens.session import materialize
 from spendlens.sources.readers import dedupe_project_info
 
 UNKNOWN = "Unknown"
@@ -236,3 +237,60 @@ def usage_trend_long(rows: DataFrame, min_cost: float = 0) -> DataFrame:
     peak = F.greatest(F.max("cost").over(Window.partitionBy("project_id")), F.lit(0).cast("decimal(18,2)"))
     return (days.withColumn("_peak", peak).where(F.col("_peak") >= F.lit(min_cost).cast("decimal(38,6)"))
             .select("usage_date", "project_id", "cost"))
+
+
+def dashboard_report(sources: dict[str, DataFrame], start, end, min_cost: float, k: int = 10) -> DataFrame:
+    """The dashboard's figures in long form, for each source of project-day costs.
+
+    Sections: ``total`` and ``projects`` over the projects with some day at or above ``min_cost``; ``top``, the
+    ``k`` costliest; ``sheet``, each project on each day of the range; ``chart``, the top projects' non-zero days and
+    ``Other``, what the rest cost when above 0.01. ``total`` and ``projects`` are there even without any rows.
+    """
+    days = None
+    for name, rows in sources.items():
+        part = qualifying_projects(rows, min_cost).select(F.lit(name).alias("source"), "project_id", "usage_date", "cost")
+        days = part if days is None else days.unionByName(part)
+    days = materialize(days)
+    totals = days.groupBy("source", "project_id").agg(F.sum("cost").alias("amount"))
+    order = Window.partitionBy("source").orderBy(F.desc("amount"), "project_id")
+    top = totals.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k).drop("_rank")
+
+    def section(rows: DataFrame, name: str, item="project_id", day: bool = False) -> DataFrame:
+        item = F.col(item) if isinstance(item, str) else item
+        return rows.select("source", F.lit(name).alias("section"),
+                           (F.col("usage_date") if day else F.lit(None).cast("date")).alias("usage_date"),
+                           item.alias("item"), F.col("amount").cast("decimal(18,2)").alias("amount"))
+
+    nothing = F.lit(None).cast("string")
+    per_source = totals.groupBy("source").agg(F.sum("amount").alias("_total"), F.count("*").alias("_projects"))
+    names = days.sparkSession.createDataFrame([(name,) for name in sources], "source string")
+    per_source = names.join(per_source, "source", "left").na.fill(0)
+    calendar = F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end)))).alias("usage_date")
+    sheet = (totals.select("source", "project_id", calendar).join(days, ["source", "project_id", "usage_date"], "left")
+             .withColumn("amount", F.coalesce("cost", F.lit(0))))
+    best = F.broadcast(top.select("source", "project_id"))  # at most k rows a source
+    chart = days.join(best, ["source", "project_id"]).where(F.col("cost") != 0).withColumnRenamed("cost", "amount")
+    other = (days.join(best, ["source", "project_id"], "left_anti").groupBy("source", "usage_date")
+             .agg(F.sum("cost").alias("amount")).where(F.col("amount") > F.lit(0.01).cast("decimal(18,2)")))
+    parts = [section(per_source.withColumnRenamed("_total", "amount"), "total", nothing),
+             section(per_source.withColumnRenamed("_projects", "amount"), "projects", nothing),
+             section(top, "top"), section(sheet, "sheet", day=True), section(chart, "chart", day=True),
+             section(other, "chart", F.lit("Other"), day=True)]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def customer_monthly_costs(usage: DataFrame, projects: DataFrame) -> DataFrame:
+    """Cost per month, customer, sales rep and currency, with the number of projects.
+
+    Each project belongs to one customer, so no cost counts twice; one without a stored customer row is ``Unknown``.
+    """
+    per = (usage.groupBy("project_id", F.trunc("usage_date", "month").alias("usage_month"), "currency")
+           .agg(F.sum(cents("cost")).alias("cost")))
+    owner = dedupe_project_info(projects).withColumnRenamed("project_id", "_pid")
+    named = per.join(owner, F.col("project_id") == F.col("_pid"), "left")
+    names = {c: F.when(F.col("_pid").isNull(), F.lit(UNKNOWN)).otherwise(F.col(c)) for c in ("customer_name", "sales_rep")}
+    return (named.withColumns(names).groupBy("usage_month", "customer_name", "sales_rep", "currency")
+            .agg(F.count("project_id").alias("projects"), F.sum("cost").cast("decimal(18,2)").alias("cost")))

@@ -14,6 +14,9 @@ from spendlens.functions.dates import as_date, utc_date
 from spendlens.functions.money import as_ratio, exact
 from spendlens.functions.rules import comparison_days, is_billing_rule, is_relative_rule, window_day_count
 
+# Days that a custom comparison window has when the form gives none.
+CUSTOM_DAYS = 3
+
 # Validation checks in the order they are applied; the first failure is reported.
 VALIDATION_ERRORS = [
     "dimension", "alert_type", "comparison_window_missing", "comparison_window",
@@ -27,10 +30,14 @@ def normalize_rules(rules: DataFrame) -> DataFrame:
     ``threshold_percentage`` arrives as a percent. Only the target list of the
     rule's own dimension is kept, and only when non-empty. Growth rules get
     threshold 0 and percent / 100 (NULL for a NULL or 0 percent); other rules
-    lose window and percentage.
+    lose window and percentage. Where submissions have ``custom_comparison_days``,
+    the window ``custom`` becomes that number of days, or 3 when it is NULL or 0.
     """
     rel = F.coalesce(F.col("alert_type") == "relative", F.lit(False))
-    pct = F.col("threshold_percentage")
+    pct, window = F.col("threshold_percentage"), F.col("comparison_window")
+    if "custom_comparison_days" in rules.columns:
+        days = F.coalesce(F.nullif("custom_comparison_days", F.lit(0)), F.lit(CUSTOM_DAYS))
+        window = F.when(window == "custom", days.cast("string")).otherwise(window)
     return rules.withColumns({
         "project_ids": F.when((F.col("dimension") == "project") & (F.size("project_ids") > 0),
                               F.col("project_ids")),
@@ -38,7 +45,7 @@ def normalize_rules(rules: DataFrame) -> DataFrame:
                                       & (F.size("billing_account_ids") > 0),
                                       F.col("billing_account_ids")),
         "threshold": F.when(rel, F.lit(0.0)).otherwise(F.col("threshold")),
-        "comparison_window": F.when(rel, F.col("comparison_window")),
+        "comparison_window": F.when(rel, window),
         "threshold_percentage": F.when(rel & pct.isNotNull() & (pct != 0), pct / F.lit(100.0)),
     })
 

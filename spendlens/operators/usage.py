@@ -52,6 +52,18 @@ def service_daily_costs(usage: DataFrame) -> DataFrame:
                  F.countDistinct("project_id").alias("projects")))
 
 
+def matches(project_id: str | None = None, billing_account_id: str | None = None,
+            service_description: str | None = None) -> F.Column:
+    """Whether a row has exactly the given values; an empty or NULL parameter matches every row."""
+    wanted = {"project_id": project_id, "billing_account_id": billing_account_id,
+              "service_description": service_description}
+    found = F.lit(True)
+    for column, value in wanted.items():
+        if value:
+            found = found & (F.col(column) == F.lit(value))
+    return found
+
+
 def filter_usage(usage: DataFrame, start, end, project_id: str | None = None,
                  billing_account_id: str | None = None,
                  service_description: str | None = None) -> DataFrame:
@@ -60,9 +72,5 @@ def filter_usage(usage: DataFrame, start, end, project_id: str | None = None,
     An empty or NULL parameter means no filter on that column; a NULL column
     never equals a set parameter. Filters reach the Parquet scan.
     """
-    out = usage.where(F.col("usage_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
-    for col, value in (("project_id", project_id), ("billing_account_id", billing_account_id),
-                       ("service_description", service_description)):
-        if value:
-            out = out.where(F.col(col) == F.lit(value))
-    return out
+    inside = F.col("usage_date").between(F.lit(as_date(start)), F.lit(as_date(end)))
+    return usage.where(inside & matches(project_id, billing_account_id, service_description))

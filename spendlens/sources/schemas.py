@@ -84,6 +84,13 @@ ALERT_CONFIGS = T.StructType([
     T.StructField("billing_account_ids", T.ArrayType(T.StringType())),
 ])
 
+# Rules as the form submits them, not saved yet.
+RULE_DRAFTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    *[f for f in ALERT_CONFIGS.fields if f.name not in ("id", "email", "webhook_url", "is_active")],
+    T.StructField("custom_comparison_days", T.IntegerType()),
+])
+
 ALERT_INCIDENTS = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("alert_config_id", T.IntegerType()),
@@ -148,6 +155,7 @@ TABLES = {
     "billing_accounts": BILLING_ACCOUNTS,
     "account_pages": ACCOUNT_PAGES,
     "alert_configs": ALERT_CONFIGS,
+    "rule_drafts": RULE_DRAFTS,
     "alert_incidents": ALERT_INCIDENTS,
     "sync_logs": SYNC_LOGS,
     "audit_logs": AUDIT_LOGS,
