@@ -63,15 +63,16 @@ def account_project_daily_costs(spark: SparkSession, data_dir: str) -> DataFrame
 def project_alert_account(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
     """The account each (project rule, project) is attributed to."""
     t = Tables(spark, data_dir)
-    scan = A.plan_rule_scan(_windows(t, as_of))
-    restricted = A.restrict_targets(A.scope_usage(t.usage, scan))
+    scan = A.plan_rule_scan(_windows(t, as_of).where("not is_billing"))
+    usage = A.greatest_accounts(t.usage.where(F.col("usage_date").between(scan.first_day, scan.last_day)))
+    restricted = A.restrict_targets(A.scope_usage(usage, scan))
     return A.project_alert_account(restricted, scan).select(
         "alert_config_id", F.col("entity_id").alias("project_id"), "billing_account_id")
 
 
 def _breaches(t: Tables, as_of):
     scan = A.plan_rule_scan(_windows(t, as_of))
-    return A.breaches(A.placed_costs(t.usage, scan))
+    return A.breaches(t.usage, scan)
 
 
 def absolute_breaches(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
@@ -162,7 +163,7 @@ def rule_breach_history(spark: SparkSession, data_dir: str, first="2025-12-01",
     first_day, last_day = as_date(first), as_date(last)
     dates = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
     scan = A.plan_rule_scan(windows_for(t.rules, check_dates=dates))
-    latest = A.summarize_checks(A.placed_costs(t.usage, scan))
+    latest = A.latest_breach(A.breaches(t.usage, scan))
     return (latest.groupBy("check_date", "alert_config_id")
             .agg(F.count(F.lit(1)).alias("entities"), F.max("usage_date").alias("latest_day")))
 
@@ -183,7 +184,7 @@ def rule_dry_run_at(spark: SparkSession, data_dir: str, checks=DRY_RUN_CHECKS) -
     drafts = normalize_rules(t.raw("rule_drafts")).withColumns(unset | {"is_active": F.lit(True)})
     times = spark.createDataFrame([(as_timestamp(c), utc_date(c)) for c in checks], "_time timestamp_ntz, check_date date")
     scan = A.plan_rule_scan(_rule_windows(drafts, check_dates=sorted({utc_date(c) for c in checks})))
-    found = (A.summarize_checks(A.placed_costs(t.usage, scan)).groupBy("alert_config_id", "check_date")
+    found = (A.latest_breach(A.breaches(t.usage, scan)).groupBy("alert_config_id", "check_date")
              .agg(F.count("*").alias("entities"), F.max("usage_date").alias("latest_day")))
     return (scan.windows.select("alert_config_id", "check_date").join(F.broadcast(times), "check_date")
             .join(found, ["alert_config_id", "check_date"], "left")

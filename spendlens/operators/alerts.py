@@ -11,10 +11,11 @@ entity on a day, so usage is first aggregated once per such rule class:
    growth class lines up its history by emitting each day again at
    ``day + lag``, which replaces a self-join. This shuffle does not grow with
    the number of rules.
-3. The aggregated entity-days are fanned out to the rules of their class and
-   placed in each check window (a broadcast join), targets are applied, and
-   the latest breach per (rule, check, entity) is a hash aggregate over the
-   breaching rows only.
+3. The aggregated entity-days are tested against the rules of their class (a
+   join on the class and day). Whether a day breaches does not depend on the
+   check, so each is tested once, and only breaching days are handed to the
+   checks whose window holds them. The latest breach per (rule, check, entity)
+   is a hash aggregate over those.
 
 Every grouping carries ``check_date``, so a backtest over many check dates is
 the same plan with more rule windows. Row-level (rule, usage row) pairs are
@@ -36,7 +37,7 @@ from spendlens.sources.readers import dedupe_project_info
 RULE_KEY = ["alert_config_id", "check_date"]
 ALERT_KEY = RULE_KEY + ["entity_id"]
 
-# Rule-days above this many rows are joined with a salted shuffle instead of broadcast.
+# Rule-days above this many rows and targets are joined with a salted shuffle instead of broadcast.
 MAX_BROADCAST_RULE_DAYS = 2_000_000
 # Upper bound on the salts of that shuffle (each salt repeats the rule side once).
 MAX_SALTS = 64
@@ -69,6 +70,7 @@ class RuleScan:
     first_day: dt.date | None
     last_day: dt.date | None
     n_rule_days: int
+    check_dates: list[dt.date]
 
     @property
     def empty(self) -> bool:
@@ -92,9 +94,10 @@ class RuleScan:
 def plan_rule_scan(windows: DataFrame) -> RuleScan:
     """Each rule's scanned days and their bounds and count.
 
-    This is the one driver-side read of an evaluation: four numbers over the
-    rule table. The bounds become literal date filters on usage, which prune
-    its partitions; the counts decide whether the rule side is broadcast.
+    This is the one driver-side read of an evaluation: a few numbers over the
+    rule table, and its check dates. The bounds become literal date filters on
+    usage, which prune its partitions; the counts decide whether the rule side
+    is broadcast.
     """
     # Every check shifts a rule's window by whole days, so the union of its scans
     # runs from the first check's scan start to the last check's end: read it
@@ -108,18 +111,21 @@ def plan_rule_scan(windows: DataFrame) -> RuleScan:
     classes = (rules.withColumn("lag", F.when(F.col("is_relative"), F.col("lag_days")))
                .groupBy(*CLASS_KEY).agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")))
     class_days = classes.select(*CLASS_KEY, "last_day", F.explode(F.sequence("first_day", "last_day")).alias("_day"))
-    # One pass over the windows: the scanned date range, the rule-days (every
-    # rule-side table is no larger than these) and the number of windows.
-    live = F.col("scan_start") <= F.col("end_date")
+    # One pass over the windows: the scanned date range, the rule-days with the
+    # targets that each repeats, and the same for the windows. Every rule-side
+    # table is no larger than one of these.
+    live = F.least("scan_start", "start_date") <= F.col("end_date")
     span = F.datediff("last_check", "first_check")
     first_row = live & (F.col("check_date") == F.col("first_check"))
+    width = F.greatest(F.coalesce(F.size("targets"), F.lit(0)), F.lit(0)).cast("long") + 1
+    n_days = F.datediff("end_date", F.least("scan_start", "start_date")) + span + 1
     row = windows.agg(
-        F.min(F.when(live, F.col("scan_start"))),
-        F.max(F.when(live, F.col("end_date"))),
-        F.coalesce(F.sum(F.when(first_row, F.datediff("end_date", "scan_start") + span + 1)), F.lit(0)),
-        F.count(F.lit(1))).first()
-    size = max(int(row[2]), int(row[3]))
-    return RuleScan(windows, rules, days, class_days, row[0], row[1], size)
+        F.min(F.when(F.col("scan_start") <= F.col("end_date"), F.col("scan_start"))),
+        F.max(F.when(F.col("scan_start") <= F.col("end_date"), F.col("end_date"))),
+        F.coalesce(F.sum(F.when(first_row, n_days * width)), F.lit(0)),
+        F.coalesce(F.sum(width), F.lit(0)),
+        F.sort_array(F.collect_set("check_date"))).first()
+    return RuleScan(windows, rules, days, class_days, row[0], row[1], max(int(row[2]), int(row[3])), row[4])
 
 
 def _join_on_day(u: DataFrame, r: DataFrame, scan: RuleScan) -> tuple[DataFrame, DataFrame, F.Column]:
@@ -172,30 +178,6 @@ def class_costs(usage: DataFrame, scan: RuleScan) -> DataFrame:
             .agg(F.sum("e.cur").alias("cost_cents"), F.sum("e.hist").alias("history_cents")))
 
 
-def placed_costs(usage: DataFrame, scan: RuleScan) -> DataFrame:
-    """Class costs fanned out to each rule and check whose window holds the day.
-
-    Target lists are applied here: only the rule's own dimension's list
-    counts, and a NULL or empty list means every entity.
-    """
-    costs = class_costs(usage, scan)
-    # One row per (rule, check, day in its window): the day is part of the join
-    # key, so each entity-day meets exactly the windows that hold it. There are
-    # no more of these rows than the rule-days already counted.
-    w = scan.windows.where(F.col("start_date") <= F.col("end_date")).select(
-        *RULE_KEY, "start_date", "end_date", "is_relative", "lag_days", "threshold_dec", "ratio_dec", "targets",
-        F.col("is_billing").alias("_b"), F.col("service_description").alias("_ws"),
-        F.when(F.col("is_relative"), F.col("lag_days")).alias("_wl"),
-        F.explode(F.sequence("start_date", "end_date")).alias("_wday"))
-    w = scan.small(w)
-    cond = ((costs["usage_date"] == w["_wday"]) & (costs["is_billing"] == w["_b"])
-            & costs["_svc"].eqNullSafe(w["_ws"]) & costs["lag"].eqNullSafe(w["_wl"]))
-    placed = costs.join(w, cond, "inner").drop("_wday")
-    t = F.col("targets")
-    keep = t.isNull() | (F.size(t) == 0) | F.coalesce(F.array_contains(t, F.col("entity_id")), F.lit(False))
-    return placed.where(keep)
-
-
 def scope_usage(usage: DataFrame, scan: RuleScan) -> DataFrame:
     """Pairs of (rule, usage row) the rule must read.
 
@@ -225,24 +207,6 @@ def restrict_targets(pairs: DataFrame) -> DataFrame:
     return pairs.where(keep).withColumn("entity_id", entity)
 
 
-def _tests(d: DataFrame) -> tuple:
-    """Breach tests on placed entity-days (cents), and the published values."""
-    cost0 = F.coalesce(F.col("cost_cents"), F.lit(0).cast("long"))
-    hist = F.col("history_cents")
-    absolute = (~F.col("is_relative") & F.col("cost_cents").isNotNull()
-                & (F.col("cost_cents") > F.col("threshold_dec") * 100))
-    relative = (F.col("is_relative") & (hist > 0) & F.col("ratio_dec").isNotNull()
-                & ((cost0 - hist) > F.col("ratio_dec") * hist))
-    rel = F.col("is_relative")
-    values = {
-        "cost": F.when(rel, cost0).otherwise(F.col("cost_cents")),
-        "history_date": F.when(rel, F.date_sub(F.col("usage_date"), F.col("lag_days"))),
-        "history_cost": F.when(rel, hist),
-        "change_ratio": F.when(rel, F.try_divide(cost0 - hist, hist).cast("double")),
-    }
-    return absolute | relative, values
-
-
 def _in_windows(days: DataFrame, scan: RuleScan, lo: str, hi: str, cols: list[str]) -> DataFrame:
     """Entity-days placed in each check whose ``[lo, hi]`` holds the day."""
     w = scan.small(scan.windows.select(F.col("alert_config_id").alias("_rid"), "check_date", *cols))
@@ -250,18 +214,44 @@ def _in_windows(days: DataFrame, scan: RuleScan, lo: str, hi: str, cols: list[st
                       & days["usage_date"].between(w[lo], w[hi]), "inner").drop("_rid"))
 
 
-def breaches(placed: DataFrame) -> DataFrame:
+def breaches(usage: DataFrame, scan: RuleScan) -> DataFrame:
     """Breaching (rule, check date, entity, day) rows of both rule types.
 
     Threshold rules: the day's cost is strictly above the threshold, each day
     alone. Growth rules: history > 0 and ``cost − history > ratio × history``
-    exactly (a missing day costs 0; a NULL ratio never fires).
+    exactly (a missing day costs 0; a NULL ratio never fires). Only the target
+    list of the rule's own dimension counts; a NULL or empty one means every
+    entity.
     """
-    hit, v = _tests(placed)
-    return placed.where(hit).select(
-        *ALERT_KEY, F.col("_b").alias("is_billing"), "is_relative", "usage_date",
-        from_cents(v["cost"]).alias("cost"), v["history_date"].alias("history_date"),
-        from_cents(v["history_cost"]).alias("history_cost"), v["change_ratio"].alias("change_ratio"))
+    costs = class_costs(usage, scan)
+    # One row per rule and day that any of its checks looks at.
+    days = scan.windows.where((F.col("check_date") == F.col("first_check")) & (F.col("start_date") <= F.col("end_date"))).select(
+        "alert_config_id", "is_relative", "lag_days", "threshold_dec", "ratio_dec", "targets",
+        F.col("is_billing").alias("_b"), F.col("service_description").alias("_ws"),
+        F.when(F.col("is_relative"), F.col("lag_days")).alias("_wl"),
+        F.datediff("first_check", "start_date").alias("_look_back"),
+        F.explode(F.sequence("start_date", F.date_add("end_date", F.datediff("last_check", "first_check")))).alias("_day"))
+    costs, days, cond = _join_on_day(costs, days, scan)
+    cond = (cond & (costs["is_billing"] == days["_b"]) & costs["_svc"].eqNullSafe(days["_ws"])
+            & costs["lag"].eqNullSafe(days["_wl"]))
+
+    rel, hist, day = F.col("is_relative"), F.col("history_cents"), F.col("usage_date")
+    cost = F.when(rel, F.coalesce("cost_cents", F.lit(0).cast("long"))).otherwise(F.col("cost_cents"))
+    hit = F.when(rel, (hist > 0) & (cost - hist > F.col("ratio_dec") * hist)).otherwise(cost > F.col("threshold_dec") * 100)
+    t = F.col("targets")
+    targeted = t.isNull() | (F.size(t) == 0) | F.array_contains(t, F.col("entity_id"))
+    found = costs.join(days, cond, "inner").where(hit).where(targeted)
+
+    # A comparison with later days (a negative lag) must find both days in what the check reads.
+    ahead = F.when(rel, F.greatest(-F.col("lag_days"), F.lit(0))).otherwise(0)
+    age = lambda check: F.datediff(check, day)
+    checks = F.filter(F.array(*map(F.lit, scan.check_dates)).cast("array<date>"),
+                      lambda check: age(check).between(1 + ahead, F.col("_look_back") - ahead))
+    return found.select(
+        "alert_config_id", F.explode(checks).alias("check_date"), "entity_id", "is_billing", "is_relative", "usage_date",
+        from_cents(cost).alias("cost"), F.when(rel, F.date_sub(day, F.col("lag_days"))).alias("history_date"),
+        from_cents(F.when(rel, hist)).alias("history_cost"),
+        F.when(rel, F.try_divide(cost - hist, hist).cast("double")).alias("change_ratio"))
 
 
 def latest_breach(found: DataFrame) -> DataFrame:
@@ -279,12 +269,20 @@ def latest_breach(found: DataFrame) -> DataFrame:
                  F.max("is_relative").alias("is_relative")))
 
 
+def greatest_accounts(usage: DataFrame) -> DataFrame:
+    """One row per project, service and day with its greatest non-empty account, for attribution."""
+    account = F.when(F.col("billing_account_id") != "", F.col("billing_account_id"))
+    return (usage.groupBy("project_id", "service_description", "usage_date")
+            .agg(F.max(account).alias("billing_account_id")))
+
+
 def project_alert_account(restricted: DataFrame, scan: RuleScan) -> DataFrame:
     """The account each (project rule, check, project) is attributed to.
 
     Over every usage row the rule read for that check, history days included:
     the greatest (day, account) among non-empty accounts; NULL when there is
-    none. One row per (rule, check, project) with usage in the scan.
+    none. One row per (rule, check, project) with usage in the scan. It is
+    enough to pair rules with ``greatest_accounts`` of usage.
     """
     p = restricted.where(~F.col("is_billing")).select("alert_config_id", "entity_id", "usage_date",
                                                         "billing_account_id")
@@ -317,27 +315,6 @@ def alert_accounts(alerts: DataFrame, usage: DataFrame, scan: RuleScan) -> DataF
     return a.select(*ALERT_KEY).join(found, ALERT_KEY, "left")
 
 
-def summarize_checks(placed: DataFrame) -> DataFrame:
-    """The latest breach per (rule, check date, entity), in one hash aggregation.
-
-    Only breaching rows are aggregated; the day kept is the most recent
-    breaching one, not the costliest.
-    """
-    hit, v = _tests(placed)
-    found = placed.where(hit)
-    day = F.col("usage_date")
-    out = found.groupBy(*ALERT_KEY).agg(
-        F.max(day).alias("usage_date"),
-        F.max_by(v["cost"], day).alias("_c"),
-        F.max_by(v["history_date"], day).alias("history_date"),
-        F.max_by(v["history_cost"], day).alias("_h"),
-        F.max_by(v["change_ratio"], day).alias("change_ratio"),
-        F.max("_b").alias("is_billing"),
-        F.max("is_relative").alias("is_relative"))
-    return out.select(*ALERT_KEY, "usage_date", from_cents("_c").alias("cost"), "history_date",
-                      from_cents("_h").alias("history_cost"), "change_ratio", "is_billing", "is_relative")
-
-
 def dimension_name(is_billing) -> F.Column:
     return F.when(is_billing, F.lit("billing")).otherwise(F.lit("project"))
 
@@ -461,7 +438,6 @@ class Evaluation:
     """Everything one evaluation derives, sharing one rule scan."""
 
     scan: RuleScan
-    placed: DataFrame
     candidates: DataFrame
     alerts: DataFrame
     usage: DataFrame
@@ -485,12 +461,11 @@ def evaluate_alerts(usage: DataFrame, windows: DataFrame, incidents: DataFrame |
     or, for project rules, by a recent handling of the project under any rule.
     """
     scan = plan_rule_scan(windows)
-    placed = placed_costs(usage, scan)
-    cand = summarize_checks(placed).withColumn("dimension", dimension_name(F.col("is_billing")))
+    cand = latest_breach(breaches(usage, scan)).withColumn("dimension", dimension_name(F.col("is_billing")))
     alerts = cand
     if incidents is not None:
         alerts = suppress_handled(suppress_pending(cand, incidents, as_of), incidents, as_of)
-    return Evaluation(scan, placed, cand, alerts, usage)
+    return Evaluation(scan, cand, alerts, usage)
 
 
 def explain_alerts(evaluation: Evaluation, incidents: DataFrame, as_of, pending_hours: int = 24,

@@ -41,7 +41,7 @@ def replay_alert_history(spark: SparkSession, usage: DataFrame, rules: DataFrame
     dates = [first_ts.date() + dt.timedelta(days=i) for i in range(n_days + 1)]
     windows = rule_windows(rules, check_dates=dates)
     scan = A.plan_rule_scan(windows)
-    cand = (A.summarize_checks(A.placed_costs(usage, scan))
+    cand = (A.latest_breach(A.breaches(usage, scan))
             .withColumn("dimension", A.dimension_name(F.col("is_billing")))
             .select(*A.ALERT_KEY, "dimension", "usage_date", "cost"))
 

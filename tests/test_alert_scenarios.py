@@ -198,3 +198,22 @@ def test_no_live_window_gives_no_alerts(spark):
     r = rules(spark, dict(threshold=1.0, time_range_days=-2), dict(threshold=1.0, is_active=False))
     assert alerts_of(spark, u, r) == []
     assert cards(spark, u, r) == {}
+
+
+def test_comparison_with_later_days_reads_only_its_own_range(spark):
+    rows = [("p1", None, "s", "2024-01-22", 900), ("p1", None, "s", "2024-01-25", 100), ("p1", None, "s", "2024-01-26", 300),
+            ("p1", None, "s", "2024-01-29", 100)]
+    ahead = dict(alert_type="relative", comparison_window="-3", threshold_percentage=0.5)
+    found = alerts_of(spark, usage(spark, rows), rules(spark, *(dict(time_range_days=n, **ahead) for n in (5, 8, 12))))
+    # Over 5 days the check reads the 29th and 30th only, over 8 days also the 26th; the latest match wins.
+    assert found == [(2, "p1", "2024-01-26", "300.00"), (3, "p1", "2024-01-26", "300.00")]
+
+
+def test_only_breaching_days_reach_the_checks(spark):
+    u = usage(spark, [("p1", None, "s", Y, 500)])
+    dates = ["2024-01-29", "2024-01-30", "2024-01-31"]
+    scan = A.plan_rule_scan(rule_windows(rules(spark, dict(threshold=100.0, time_range_days=3)), check_dates=dates))
+    found = A.breaches(u, scan)
+    assert [str(r.check_date) for r in found.collect()] == ["2024-01-31"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(filter(") < plan.index("threshold_dec")

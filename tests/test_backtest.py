@@ -46,6 +46,8 @@ def test_backtest_matches_check_by_check(spark):
               dict(dimension="billing", threshold=200.0),
               dict(alert_type="relative", comparison_window="3", threshold_percentage=0.2),
               dict(dimension="billing", alert_type="relative", comparison_window="week", threshold_percentage=0.1),
+              dict(alert_type="relative", comparison_window="-3", threshold_percentage=0.2, time_range_days=6),
+              dict(alert_type="relative", comparison_window="-3", threshold_percentage=0.2, time_range_days=9),
               dict(threshold=10.0, service_description="t", project_ids=["p2", "zz"]))
     # Made-up earlier incidents: a pending one still inside the first day, and handlings during the period.
     initial = incidents(
