@@ -84,8 +84,9 @@ def webhook_transport(timeout: float = 10.0) -> Transport:
 def deliver(outbox: DataFrame, transport: Transport = log_transport) -> DataFrame:
     """Sends each outbox row through ``transport``; one status row per message.
 
-    Runs inside the tasks (``mapInPandas``), so sending is spread over the
-    cluster; a failed message is recorded and the rest still go out. Write the
+    Runs inside the tasks (``mapInPandas``). The outbox is small and would be
+    read by one task, so messages are first dealt out over all cores; a failed
+    message is recorded and the rest still go out. Write the
     result once and skip delivered ids on the next run: delivery is at least once.
     """
 
@@ -98,6 +99,7 @@ def deliver(outbox: DataFrame, transport: Transport = log_transport) -> DataFram
                 "status": [r[0] for r in results], "detail": [r[1] for r in results]})
 
     return (outbox.select("message_id", "channel", "target", "message", "payload")
+            .repartition(outbox.sparkSession.sparkContext.defaultParallelism, "message_id")
             .mapInPandas(send_all, DELIVERY_SCHEMA))
 
 
