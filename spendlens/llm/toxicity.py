@@ -5,8 +5,10 @@ rewrite the tags of each clause one after the other, composed into one machine:
 is denied, after a report it is quoted, after a target it is aimed at someone. A text's score comes from the
 strongest match of each kind, not from single words.
 
-Insults are known words, and words and beginnings of words that labelled toxic texts hold far more often than
-others. How much each kind of match counts is fitted to the labels, starting from the weights below.
+Insults are known words, and words and beginnings of words that labelled toxic texts hold more often than others
+of their language. A learned sign weighs as much as it tells the two apart. A beginning that clean texts hold now
+and then as well weighs by how many words of the text start with it, measured by the text's length. How much each
+kind of match counts is fitted to the labels, starting from the weights below.
 """
 
 from __future__ import annotations
@@ -35,14 +37,17 @@ START_SCORE = -3.5
 # A negation reaches this many words ahead.
 REACH = 3
 KNOWN_WEIGHT = 5.0
+MOST_WEIGHT = 6.0
 # Labelled texts to learn from at most; they are chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 20_000
 # Beginnings of words, in bytes, that can be learned as well; learned signs need this much evidence (a G-test).
-STEMS = (4, 5, 6)
+STEMS = tuple(range(4, 13))
 LEAST_EVIDENCE = 40.0
-# How many times likelier in toxic texts than in others a learned sign must be.
-LEAST_RATIO = 1000
 MOST_SIGNS = 20_000
+# Languages (or other groups of texts) in which signs are judged apart; the others share one. Rates of a small group
+# are held down as if it had this many more texts.
+GROUPS = 8
+MORE_TEXTS = 100
 # Signs in a clause end at this punctuation.
 CLAUSE_BYTES = bytes(10 if chr(b) in ".,;:!?\n|" else w for b, w in enumerate(WORD_BYTES))
 
@@ -93,24 +98,34 @@ def grammar() -> Transducer:
 
 
 class Matcher:
-    """Finds the strongest match of each kind; ``signs`` are learned words and beginnings with their weights."""
+    """Finds the strongest match of each kind; ``signs`` are learned words and beginnings with their weights.
 
-    def __init__(self, signs: dict[bytes, float]):
+    ``costs`` has what a beginning loses for each distinct word of the text: so many words would start with it if
+    the text were toxic."""
+
+    def __init__(self, signs: dict[bytes, float], costs: dict[bytes, float] | None = None):
         self.tags = {word.encode(): tag for tag, known in WORDS.items() for word in known.split()}
-        self.words = {w: KNOWN_WEIGHT for w, t in self.tags.items() if t in ("insult", "threat")} | {s[1:]: w for s, w in signs.items() if s[:1] == b"="}
-        self.stems = {s[1:]: w for s, w in signs.items() if s[:1] == b"^"}
+        self.words = {s[1:]: w for s, w in signs.items() if s[:1] == b"="}
+        self.words |= {w: max(KNOWN_WEIGHT, self.words.get(w, 0.0)) for w, t in self.tags.items() if t in ("insult", "threat")}
+        self.stems = {s[1:]: (w, (costs or {}).get(s, 0.0)) for s, w in signs.items() if s[:1] == b"^"}
         self.lengths = sorted({len(s) for s in self.stems})
+        self.roots = {s[: self.lengths[0]] for s in self.stems}
         self.machine = grammar()
 
-    def weight(self, word: bytes) -> float:
-        return max([self.words.get(word, 0.0), *(self.stems.get(word[:n], 0.0) for n in self.lengths)])
-
     def signs_in(self, words: set[bytes]) -> dict[bytes, float]:
         """The words that carry weight."""
-        found = words & self.words.keys()
-        for n in self.lengths:
-            found |= {w for w in words if w[:n] in self.stems}
-        return {w: self.weight(w) for w in found}
+        found = {w: self.words[w] for w in words & self.words.keys()}
+        if self.stems:
+            shortest = self.lengths[0]
+            likely = [w for w in words if w[:shortest] in self.roots]
+            stems = {w: [w[:n] for n in self.lengths if n <= len(w) and w[:n] in self.stems] for w in likely}
+            times = Counter(s for own in stems.values() for s in own)
+            weights = {s: min(MOST_WEIGHT, n * self.stems[s][0] - len(words) * self.stems[s][1]) for s, n in times.items()}
+            for word, own in stems.items():
+                weight = max([found.get(word, 0.0), *(weights[s] for s in own)])
+                if weight > 0:
+                    found[word] = weight
+        return found
 
     def match(self, text: bytes) -> list[float]:
         """For each of ``KINDS``, the weight of the strongest match."""
@@ -128,16 +143,47 @@ class Matcher:
 
 
 def count_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other texts each word ("=") and beginning of words ("^") occurs."""
-    counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
+    """In how many texts of each group, toxic or not, each word ("=") and beginning of words ("^") occurs, and in how
+    many of their distinct words. The empty sign stands for all texts and words."""
+    texts: dict[tuple[int, int], Counter] = {}
+    inside: dict[tuple[int, int], Counter] = {}
     for batch in batches:
-        for text, toxic in zip(utf8(batch.column(0)), batch.column(1).to_pylist()):
+        for text, *kind in zip(utf8(batch.column(0)), *(c.to_pylist() for c in batch.columns[1:])):
             words = set(text.translate(WORD_BYTES).split())
-            counts[toxic].update(b"=" + w for w in words)
+            own = Counter(b"=" + w for w in words)
             for n in STEMS:
-                counts[toxic].update({b"^" + w[:n] for w in words if len(w) > n})
-    for toxic, own in counts.items():
-        yield pa.RecordBatch.from_arrays([pa.array(own.keys(), pa.binary()), pa.array([toxic] * len(own), pa.int32()), pa.array(own.values(), pa.int64())], names=["sign", "toxic", "n"])
+                own.update(b"^" + w[:n] for w in words if len(w) >= n)
+            own[b""] = len(words)
+            texts.setdefault(tuple(kind), Counter()).update(own.keys())
+            inside.setdefault(tuple(kind), Counter()).update(own)
+    for (toxic, part), own in texts.items():
+        words = inside[toxic, part]
+        columns = [pa.array(own.keys(), pa.binary()), pa.array([toxic] * len(own), pa.int32()), pa.array([part] * len(own), pa.int32()),
+                   pa.array(own.values(), pa.int64()), pa.array([words[s] for s in own], pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["sign", "toxic", "part", "texts", "words"])
+
+
+def learn_signs(texts: DataFrame) -> tuple[dict[bytes, float], dict[bytes, float]]:
+    """The weights and costs of the signs that tell toxic texts (columns text, toxic, part) from others.
+
+    A sign must stand out among the texts of one group. Its weight compares how often it occurs in that group's
+    toxic texts with how often it does in the clean texts of the group that has it most, so that a word which is
+    ordinary in another language isn't held against that language's texts.
+    """
+    of = lambda column, toxic: F.sum(F.when(F.col("toxic") == toxic, F.col(column)).otherwise(0))
+    counts = texts.mapInArrow(count_signs, "sign binary, toxic int, part int, texts long, words long").groupBy("sign", "part").agg(
+        of("texts", 1).alias("a"), of("texts", 0).alias("b"), of("words", 1).alias("a_words"), of("words", 0).alias("b_words")).checkpoint()
+    all_ = counts.where("sign = X''").select("part", *(F.col(c).alias(f"all_{c}") for c in ("a", "b", "a_words", "b_words")))
+    part = lambda n, of: F.when(n > 0, n * F.log(n * (F.col("all_a") + F.col("all_b")) / ((F.col("a") + F.col("b")) * of))).otherwise(0.0)
+    more = MORE_TEXTS * (F.col("all_a_words") + F.col("all_b_words")) / (F.col("all_a") + F.col("all_b"))
+    rate = lambda c: (F.col(c) + 0.5) / (F.col(f"all_{c}") + more)
+    judged = counts.where("sign <> X''").join(F.broadcast(all_), "part").select(
+        "sign", F.when(F.col("a") * F.col("all_b") > F.col("b") * F.col("all_a"), 2 * (part(F.col("a"), F.col("all_a")) + part(F.col("b"), F.col("all_b")))).otherwise(0.0).alias("evidence"),
+        (F.col("a_words") / F.greatest("all_a_words", F.lit(1))).alias("toxic"), rate("b_words").alias("clean"))
+    found = judged.groupBy("sign").agg(F.max("evidence").alias("evidence"), F.max_by("toxic", "evidence").alias("toxic"), F.max("clean").alias("clean"))
+    rows = found.where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("toxic") > F.col("clean"))).orderBy(F.desc("evidence"), "sign").limit(MOST_SIGNS).collect()
+    weights = {bytes(r.sign): float(np.log(r.toxic / r.clean)) for r in rows}
+    return {s: min(w, MOST_WEIGHT) for s, w in weights.items()}, {bytes(r.sign): r.toxic - r.clean for r in rows if r.sign[:1] == b"^"}
 
 
 def fit(matches: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -156,35 +202,30 @@ def fit(matches: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 class Model:
-    """Learned signs and fitted weights."""
+    """Learned signs with their costs, and fitted weights."""
 
-    def __init__(self, signs: dict[bytes, float], weights: np.ndarray):
-        self.signs, self.weights = signs, weights
+    def __init__(self, signs: dict[bytes, float], weights: np.ndarray, costs: dict[bytes, float] | None = None):
+        self.signs, self.weights, self.costs = signs, weights, costs or {}
 
 
-def train(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> Model:
+def train(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic", group: str = "lang") -> Model:
     """Learns from the texts that ``labels`` marks with 0 or 1, up to ``TRAINING_DOCUMENTS`` of them.
 
     Missing labels and ids are left out; an id labelled both ways counts as toxic. Without labels, only the known
-    words and first weights remain.
+    words and first weights remain. Signs are judged within each ``group``, if the documents have such a column.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
     marked = labels.select(F.col(doc_id).alias("id"), F.col(toxic).cast("int").alias("toxic")).where("id is not null and toxic in (0, 1)")
     marked = marked.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(TRAINING_DOCUMENTS)
-    texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(marked), "id").select("text", "toxic").checkpoint()
-    ones, all_ = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    zeros = all_ - ones
-
-    counts = texts.mapInArrow(count_signs, "sign binary, toxic int, n long").groupBy("sign").agg(
-        F.sum(F.col("n") * F.col("toxic")).alias("a"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("b"))
-    part = lambda n, of: F.when(n > 0, n * F.log(n * all_ / ((F.col("a") + F.col("b")) * max(of, 1)))).otherwise(0.0)
-    found = counts.withColumn("evidence", 2 * (part(F.col("a"), ones) + part(F.col("b"), zeros)))
-    found = found.where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("a") * zeros > LEAST_RATIO * F.col("b") * ones)).orderBy(F.desc("evidence"), "sign").limit(MOST_SIGNS).collect()
-    signs = {bytes(r.sign): min(KNOWN_WEIGHT * 1.2, float(np.log((r.a + 0.5) / (ones + 1)) - np.log((r.b + 0.5) / (zeros + 1)))) for r in found}
+    name = F.coalesce(F.col(group).cast("string"), F.lit("")) if group in documents.columns else F.lit("")
+    texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), name.alias("name")).join(F.broadcast(marked), "id").select("text", "toxic", "name").checkpoint()
+    names = [r.name for r in texts.groupBy("name").count().orderBy(F.desc("count"), "name").limit(GROUPS).collect()]
+    part = F.coalesce(F.array_position(F.array(*map(F.lit, names)), F.col("name")), F.lit(0)) if names else F.lit(0)
+    signs, costs = learn_signs(texts.select("text", "toxic", part.cast("int").alias("part")))
 
-    rows = score_toxicity(texts, Model(signs, np.array([START_SCORE, *KINDS.values()]))).select("toxic", "toxicity.kinds").collect()
-    return Model(signs, fit(np.array([r.kinds for r in rows]).reshape(len(rows), len(KINDS)), np.array([r.toxic for r in rows], float)))
+    rows = score_toxicity(texts, Model(signs, np.array([START_SCORE, *KINDS.values()]), costs)).select("toxic", "toxicity.kinds").collect()
+    return Model(signs, fit(np.array([r.kinds for r in rows]).reshape(len(rows), len(KINDS)), np.array([r.toxic for r in rows], float)), costs)
 
 
 def score_toxicity(documents: DataFrame, model: Model, text: str = "text", into: str = "toxicity") -> DataFrame:
@@ -194,7 +235,7 @@ def score_toxicity(documents: DataFrame, model: Model, text: str = "text", into:
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def prepare():
-        matcher, weights = Matcher(sent.value.signs), sent.value.weights
+        matcher, weights = Matcher(sent.value.signs, sent.value.costs), sent.value.weights
 
         def work(texts: pa.Array):
             kinds = np.array([matcher.match(t) for t in utf8(texts)]).reshape(len(texts), len(KINDS))
