@@ -3,18 +3,33 @@
 A spot signature starts at a very common word (an anchor) and takes the next words that aren't common.
 Such chains mark running prose and survive changes elsewhere. A document's fingerprint is the set of its
 signatures. Sets are compared by their Jaccard likeness, and only those of similar length can be alike.
+
+Near-duplicates among all documents are found by a join. Equal sets count as one. Sets are dealt out by length, and
+two alike ones share a signature among the first few of each, in an order that puts frequent signatures last. Only
+sets that meet in this way are compared.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
+from spendlens.llm.components import connected_components
 from spendlens.llm.text import plain_words, text_function, utf8
+from spendlens.session import checkpoint_root
 
 CHAIN_WORDS = 3
+# The least Jaccard likeness of near-duplicates.
+LEAST_LIKENESS = 0.8
+# Signatures are ordered by how often one in so many documents has them; this many frequent ones are told apart. The
+# order only decides how many sets meet, not which ones are found to be alike.
+ORDER_SAMPLE, FREQUENT_SIGNATURES = 16, 100_000
 # Very common words of four languages; a chain starts after each and passes over all of them.
 ANCHORS = """
     the a an of to in and is are was were be been it that this for on with as by at from or
@@ -83,3 +98,73 @@ def compare_texts(documents: DataFrame, text: str, others: list[str], into: str
         return prints, alike
 
     return documents.withColumn(into, text_function(lambda: work, "fingerprints array<string>, likeness array<double>")(text, *others))
+
+
+def prefix_rows(sets: DataFrame, least: float) -> DataFrame:
+    """The first signatures of each set (columns print, signatures) with its length band: print, band, spot.
+
+    Sets of at least this likeness share one of them in a common band: a set also goes to the band above its own.
+    """
+    sample = sets.where(F.pmod(F.xxhash64("print"), F.lit(ORDER_SAMPLE)) == 0).select(F.explode("signatures").alias("spot"))
+    often = sample.groupBy("spot").count().where("count > 2").orderBy(F.desc("count"), "spot").limit(FREQUENT_SIGNATURES).toArrow()
+    spots, counts = often["spot"].to_numpy(), often["count"].to_numpy()
+    order = np.argsort(spots)
+    frequent = sets.sparkSession.sparkContext.broadcast((np.append(spots[order], np.iinfo(np.int64).max), np.append(counts[order], 0)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, times = frequent.value
+        for batch in batches:
+            prints, bands, firsts = [], [], []
+            for name, found in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = found.values.to_numpy()
+                if len(found):
+                    places = np.searchsorted(known, found)
+                    rank = np.where(known[places] == found, times[places], 0)
+                    # The small amount keeps rounding from making the shared part too long.
+                    first = found[np.lexsort((found, rank))][: len(found) - math.ceil(least * len(found) - 1e-9) + 1]
+                    band = math.floor(math.log(len(found)) / -math.log(least) + 1e-9)
+                    prints += [name] * 2 * len(first)
+                    bands += [band] * len(first) + [band + 1] * len(first)
+                    firsts += [first, first]
+            yield pa.RecordBatch.from_arrays([pa.array(prints, pa.string()), pa.array(bands, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *firsts]))], names=["print", "band", "spot"])
+
+    return sets.select("print", "signatures").mapInArrow(run, "print string, band int, spot long")
+
+
+def alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Those of the pairs (a, b) whose sets have at least this Jaccard likeness."""
+    of = lambda end: sets.select(F.col("print").alias(end), F.col("signatures").alias(f"{end}_spots"))
+    size = lambda end: F.size(f"{end}_spots")
+    both = F.size(F.array_intersect("a_spots", "b_spots"))
+    near = F.least(size("a"), size("b")) >= least * F.greatest(size("a"), size("b")) - 1e-9
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(near & (both >= least * (size("a") + size("b") - both) - 1e-9)).select("a", "b")
+
+
+def group_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = LEAST_LIKENESS, chain: int = CHAIN_WORDS) -> DataFrame:
+    """One row per document: doc_id, fingerprint and component_id, the smallest id among the documents that links of
+    at least the likeness ``least`` (above 0 and below 1) lead to, itself included.
+
+    Texts without words are alike. Missing ids are passed over: a component_id is missing only where a whole group
+    has no id. Repeated rows stay.
+    """
+    checkpoint_root(documents.sparkSession)
+    base = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    prints = add_signatures(base, chain=chain).select("doc_id", F.col("spots.fingerprint").alias("print"), F.col("spots.signatures").alias("signatures")).checkpoint()
+    sets = prints.select("print", "signatures").dropDuplicates(["print"]).checkpoint()
+    node = ["band", "spot"]
+    rows = prefix_rows(sets, least).checkpoint()
+    first = rows.groupBy(*node).agg(F.min("print").alias("first"), F.max("print").alias("last")).where("first < last").select(*node, "first")
+    meeting = rows.join(first, node).checkpoint()
+    sets = sets.join(meeting.select("print").distinct(), "print", "left_semi").checkpoint()
+    # Each set is compared with the first that it meets at a signature. Then only sets that are not linked yet need to
+    # be compared with each other, so that a large group of near-duplicates doesn't take all of its pairs.
+    links = alike(meeting.where("print > first").select(F.col("first").alias("a"), F.col("print").alias("b")).distinct(), sets, least).checkpoint()
+    linked = meeting.join(connected_components(links).withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
+    apart = linked.groupBy(*node).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select(*node)
+    open_ = linked.join(apart, node).select(*node, "print", "component").checkpoint()
+    others = open_.withColumnsRenamed({"print": "b", "component": "other"})
+    pairs = open_.withColumnRenamed("print", "a").join(others, node).where("component < other").select("a", "b").distinct()
+    groups = connected_components(links.union(alike(pairs, sets, least)))
+    grouped = prints.select("doc_id", "print").join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
+    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(smallest, "component").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
