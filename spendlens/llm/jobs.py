@@ -10,13 +10,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import chat_format, context_mixing, mixing, pii, secret_scan, simhash, spot_signatures, token_counts, toxicity
+from spendlens.llm import chat_format, context_mixing, mixing, pii, secret_scan, simhash, spot_signatures, token_counts, token_files, toxicity
 from spendlens.llm.decontamination import find_passages, hit_words, is_contaminated
 from spendlens.llm.text import span_text
+from spendlens.session import work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 # A text with more tokens doesn't fit the context of the small models it is meant for.
 MOST_TOKENS = 512
+WORD_TOKENIZER = "word_bpe_49k.json"
+# The id that ends a document in token files.
+END_ID = 1
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -90,6 +94,13 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None =
     return counted.select("doc_id", "tokens.*", (F.col("tokens.n_tokens") > MOST_TOKENS).alias("over_limit"))
 
 
+def tokenized_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Writes all documents as token ids, and reads back where each one starts, its length and its checksum."""
+    folder = work_dir(spark, "tokens")
+    token_files.write_tokens(read(spark, data_dir, "documents"), folder, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), END_ID)
+    return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def conversation_digest(turns: DataFrame) -> DataFrame:
     """Formats conversations and reads them back: turns and loss text as counts and hashes, one row per conversation."""
     formatted = chat_format.format_conversations(turns, parts=chat_format.text_part("text"))
