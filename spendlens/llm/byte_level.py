@@ -12,8 +12,11 @@ _HIDDEN = [b for b in range(256) if b not in _VISIBLE]
 BYTE_CHARS = {b: b for b in _VISIBLE} | {b: 256 + i for i, b in enumerate(_HIDDEN)}
 CHAR_BYTES = {chr(c): b for b, c in BYTE_CHARS.items()}
 
-# Lower-case Latin letters, plain or accented, in UTF-8: no normal form, letter case or split pattern changes such a word.
-LETTERS = rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+"
+# Latin letters, plain or accented, in UTF-8. No normal form changes the small ones, nor does a change to lower case.
+SMALL_LETTERS = rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+"
+LETTERS = rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+"
+# ASCII punctuation but the apostrophe, which some split patterns keep with letters.
+MARKS = rb"[!-&(-/:-@\[-`{-~]+"
 
 
 def token_bytes(token: str) -> bytes:
@@ -32,17 +35,18 @@ def load_tokenizer(content: bytes):
     return tokenizer
 
 
-def piece_ids(tokenizer, before: bytes = b"") -> Callable[[bytes], list[int]]:
+def piece_ids(tokenizer, word: bytes) -> Callable[[bytes], list[int]]:
     """A function from a piece of UTF-8 text to its token ids.
 
-    Words of letters alone, after ``before``, go straight to the vocabulary's merges, which takes less than half the time;
-    all else takes the library's whole way.
+    ``word`` is a pattern of words that the tokenizer neither changes nor splits before it merges. They, and ASCII marks
+    after them, go straight to the vocabulary's merges, which takes less than half the time; all else takes the
+    library's whole way.
     """
-    word, tokenize = re.compile(re.escape(before) + LETTERS), tokenizer.model.tokenize
+    simple, tokenize = re.compile(b"(" + word + b")(" + MARKS + b")?"), tokenizer.model.tokenize
 
     def ids(piece: bytes) -> list[int]:
-        if word.fullmatch(piece):
-            return [t.id for t in tokenize(piece.decode("latin-1").translate(BYTE_CHARS))]
+        if found := simple.fullmatch(piece):
+            return [t.id for part in found.groups(b"") if part for t in tokenize(part.decode("latin-1").translate(BYTE_CHARS))]
         return tokenizer.encode(piece.decode(), add_special_tokens=False).ids
 
     return ids

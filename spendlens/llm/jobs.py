@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import chat_format, context_mixing, mixing, pii, secret_scan, simhash, spot_signatures, token_counts, token_files, toxicity
+from spendlens.llm import chat_format, context_mixing, mixing, pii, secret_scan, simhash, spot_signatures, token_alignment, token_counts, token_files, toxicity
 from spendlens.llm.decontamination import find_passages, hit_words, is_contaminated
 from spendlens.llm.text import span_text
 from spendlens.session import work_dir
@@ -19,6 +19,7 @@ TOKENIZER = "byte_bpe_50k.json"
 # A text with more tokens doesn't fit the context of the small models it is meant for.
 MOST_TOKENS = 512
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 # The id that ends a document in token files.
 END_ID = 1
 
@@ -101,6 +102,15 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizers: str | No
     return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How each document's tokens in two vocabularies line up, and how common its pairs of overlapping tokens are."""
+    files = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER, PIECE_TOKENIZER)]
+    aligned = token_alignment.align_tokens(read(spark, data_dir, "documents"), *files, keys=["doc_id"])
+    groups = F.col("alignment.groups")
+    return aligned.select("doc_id", F.col("alignment.n_first").alias("n_a"), F.col("alignment.n_second").alias("n_b"), "alignment.n_groups", "alignment.n_links",
+                          "alignment.n_best", F.col("alignment.documents").alias("count_sum"), F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"))
+
+
 def conversation_digest(turns: DataFrame) -> DataFrame:
     """Formats conversations and reads them back: turns and loss text as counts and hashes, one row per conversation."""
     formatted = chat_format.format_conversations(turns, parts=chat_format.text_part("text"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spendlens.llm.byte_level import load_tokenizer, piece_ids
+from spendlens.llm.byte_level import SMALL_LETTERS, load_tokenizer, piece_ids
 from spendlens.llm.text import utf8
 
 FRAME_BYTES = 1 << 20
@@ -84,7 +84,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_file: str, end_id:
 def word_encoder(content: bytes) -> Callable[[bytes], bytes]:
     """A function from a UTF-8 text to its ids as bytes; it stays with the worker, as do the words it has met."""
     tokenizer = load_tokenizer(content)
-    ids = piece_ids(tokenizer)
+    ids = piece_ids(tokenizer, SMALL_LETTERS)
     pack = lambda numbers: struct.pack(f"<{len(numbers)}I", *numbers)
     if not parts_at_white_space(tokenizer):
         return lambda text: pack(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
