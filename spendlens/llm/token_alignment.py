@@ -26,7 +26,7 @@ from spendlens.llm.text import text_function
 from spendlens.llm.token_counts import SAFE_CUT
 from spendlens.session import materialize, work_dir
 
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 600_000
 # Pairs whose counts are sent to every worker (24 bytes each); rarer ones are looked up by a join.
 SENT_PAIRS = 1_000_000
 PAIRS = "first int, second int, documents long"
@@ -65,7 +65,11 @@ class Vocabularies:
         # Each id as text, followed by what separates it from the next: inside a group, then at its end.
         parts = [f"{i}{mark}" for ids, end in ((self.first_bytes, "|"), (self.second_bytes, ";")) for i in range(len(ids)) for mark in (",", end)]
         self.id_texts = np.array(parts, object)
+        # Two bytes hold an id of most vocabularies.
+        self.kind = "H" if max(len(self.first_bytes), len(self.second_bytes)) <= 1 << 16 else "I"
         self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        if len({b for b in self.first_bytes if len(b) == 1}) < 256:
+            raise ValueError("the first vocabulary must have an id for every byte")
 
     def piece_bytes(self, i: int) -> bytes:
         """The bytes that an id of the second vocabulary stands for."""
@@ -74,7 +78,7 @@ class Vocabularies:
         return b"" if self.model.is_control(i) or self.model.is_unknown(i) else self.model.id_to_piece(i).replace("▁", " ").encode()
 
     def encode(self, text: str) -> tuple[bytes, bytes]:
-        """Both vocabularies' ids of a text, as 32-bit integers; none if they stand for other bytes than a space and the text."""
+        """Both vocabularies' ids of a text, as bytes; none if they stand for other bytes than a space and the text."""
         if not text:
             return b"", b""
         # Neither vocabulary has a token across a single space between two other characters.
@@ -84,9 +88,8 @@ class Vocabularies:
         new = [*{p for p in pieces if p not in self.known}]
         for piece, second in zip(new, self.model.encode(new, num_threads=1)):
             plain = b" " + piece.encode()
-            first = self.first_ids(plain)
-            same = b"".join(map(self.second_bytes.__getitem__, second)) == plain and self.first_sizes[first].sum() == len(plain)
-            self.known[piece] = (array("i", first).tobytes(), array("i", second).tobytes()) if same else None
+            same = b"".join(map(self.second_bytes.__getitem__, second)) == plain
+            self.known[piece] = (array(self.kind, self.first_ids(plain)).tobytes(), array(self.kind, second).tobytes()) if same else None
         found = [*map(self.known.__getitem__, pieces)]
         if None in found:
             return b"", b""
@@ -94,7 +97,7 @@ class Vocabularies:
         return b"".join(first), b"".join(second)
 
     def links(self, first: bytes, second: bytes) -> Links:
-        a, b = np.frombuffer(first, np.int32), np.frombuffer(second, np.int32)
+        a, b = (np.frombuffer(ids, self.kind).astype(np.int64) for ids in (first, second))
         a_ends, b_ends = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
         # Each place where a token ends closes one link: that of the two tokens that hold the byte before it.
         ends = np.sort(np.concatenate((a_ends, b_ends)), kind="stable")
@@ -108,12 +111,12 @@ class Vocabularies:
         order = np.empty(len(a_group) + len(b_group), np.int64)
         order[np.arange(len(a_group)) + np.searchsorted(b_group, a_group)] = 2 * links.first + (links.group_ends[a_group] == links.first_ends)
         order[np.arange(len(b_group)) + np.searchsorted(a_group, b_group, "right")] = (
-            2 * (len(self.first_bytes) + links.second.astype(np.int64)) + (links.group_ends[b_group] == links.second_ends))
+            2 * (len(self.first_bytes) + links.second) + (links.group_ends[b_group] == links.second_ends))
         return "".join(self.id_texts[order].tolist())[:-1]
 
     def codes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """One number for each pair of ids."""
-        return first.astype(np.int64) * len(self.second_bytes) + second
+        return first * len(self.second_bytes) + second
 
     def ids(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.divmod(codes, len(self.second_bytes))
@@ -141,6 +144,7 @@ def count_pairs(encoded: DataFrame, models) -> DataFrame:
     """How many rows hold each pair of overlapping tokens: first, second (their ids), documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = load(*models.value)
+        both.known.clear()  # all texts are encoded by now
         same = np.zeros(len(both.first_bytes), np.int64)
 
         def rows(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
