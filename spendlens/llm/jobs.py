@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import chat_format, context_mixing, mixing, pii, secret_scan, simhash, spot_signatures, token_alignment, token_counts, token_files, toxicity
+from spendlens.llm import chat_format, context_mixing, hard_negatives, mixing, pii, secret_scan, simhash, spot_signatures, token_alignment, token_counts, token_files, toxicity
 from spendlens.llm.decontamination import find_passages, hit_words, is_contaminated
 from spendlens.llm.text import span_text
 from spendlens.session import work_dir
@@ -111,6 +111,11 @@ def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None =
                           "alignment.n_best", F.col("alignment.documents").alias("count_sum"), F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"))
 
 
+def nearest_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for one row in a hundred, as whole numbers of 256ths."""
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0, "vec_id", "label", "embedding")
+
+
 def conversation_digest(turns: DataFrame) -> DataFrame:
     """Formats conversations and reads them back: turns and loss text as counts and hashes, one row per conversation."""
     formatted = chat_format.format_conversations(turns, parts=chat_format.text_part("text"))
