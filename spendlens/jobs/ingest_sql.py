@@ -103,9 +103,11 @@ FROM billing_export
 WHERE project.id IS NOT NULL AND export_time <= usage_end_time + INTERVAL 5 DAY
 GROUP BY ALL"""
 
-BACKFILL_PLAN_SQL = f"""
-WITH items AS (
-  SELECT {_DAY} AS usage_date, export_time, partition_date, CAST(cost AS DECIMAL(38,6)) AS c
+# Line items with whether the last sync of their billing day had read them.
+_MARKED = f"""
+items AS (
+  SELECT project.id AS project_id, billing_account_id, service.description AS service_description, currency,
+         {_DAY} AS usage_date, export_time, partition_date, CAST(cost AS DECIMAL(38,6)) AS c
   FROM billing_export WHERE project.id IS NOT NULL
 ),
 days AS (SELECT DISTINCT usage_date FROM items),
@@ -115,16 +117,33 @@ syncs AS (
   QUALIFY row_number() OVER (PARTITION BY d.usage_date ORDER BY s.created_at DESC, s.id DESC) = 1
 ),
 marked AS (
-  SELECT i.usage_date, i.c, s.id, s.created_at,
+  SELECT i.*, s.id, s.created_at,
          coalesce(i.export_time <= s.created_at AT TIME ZONE 'UTC'
                   AND i.partition_date BETWEEN s.target_start_date AND s.target_end_date + 5, false) AS seen
   FROM items i LEFT JOIN syncs s USING (usage_date)
-)
+)"""
+
+BACKFILL_PLAN_SQL = f"""
+WITH {_MARKED}
 SELECT usage_date, any_value(id) AS sync_id, any_value(created_at) AS synced_at, count(*) FILTER (NOT seen) AS missing_rows,
        CAST(round(sum(c) FILTER (NOT seen), 2) AS DECIMAL(18,2)) AS missing_cost,
        CAST(round(sum(c), 2) AS DECIMAL(18,2)) AS total_cost
 FROM marked GROUP BY usage_date HAVING count(*) FILTER (NOT seen) > 0"""
 
+LIVE_DAILY_USAGE_SQL = f"""
+WITH {_MARKED},
+parts AS (
+  SELECT project_id, billing_account_id, service_description, usage_date, currency,
+         sum(round(CAST(cost AS DECIMAL(38,6)), 2)) AS stored, 0 AS added
+  FROM daily_usage GROUP BY ALL
+  UNION ALL
+  SELECT project_id, billing_account_id, service_description, usage_date, currency, 0, round(sum(c), 2)
+  FROM marked WHERE NOT seen GROUP BY ALL
+)
+SELECT project_id, billing_account_id, service_description, usage_date, currency,
+       CAST(sum(stored) AS DECIMAL(18,2)) AS stored_cost, CAST(sum(stored) + sum(added) AS DECIMAL(18,2)) AS cost
+FROM parts GROUP BY ALL"""
+
 REPAIR_DAILY_USAGE_SQL = """
 SELECT * FROM daily_usage
 QUALIFY row_number() OVER (PARTITION BY project_id, billing_account_id, service_description, usage_date

@@ -5,28 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.jobs.common import SNAPSHOT_AS_OF, Tables
-from spendlens.plans.sync import seed_usage_store
 from spendlens.session import work_dir
 from spendlens.sources import schemas, sinks
 from spendlens.streaming import alerts as SA
 from spendlens.streaming import usage as SU
 
 
-def stream_daily_usage(spark: SparkSession, data_dir: str, lateness_days: int = 5,
-                       store: str | None = None) -> DataFrame:
-    """Streams the billing export through the live rollup; returns the final rollup.
+def _stream_usage(spark: SparkSession, data_dir: str, store: str | None, lateness_days: int) -> str:
+    """Streams the billing export over the stored daily usage until all is read; returns the store."""
+    t, store = Tables(spark, data_dir), store or work_dir(spark, "stream-usage")
+    SU.stream_daily_usage(spark, f"{data_dir}/billing_export.parquet*", store, t.usage, t.sync_logs, lateness_days).awaitTermination()
+    return store
 
-    Each micro-batch also merges its revised days into a stored daily-usage
-    table (a copy of the given one unless ``store`` already holds one).
-    """
-    t = Tables(spark, data_dir)
-    if store is None:
-        store = work_dir(spark, "stream-usage")
-        seed_usage_store(t.usage, f"{store}/daily_usage")
-    q = SU.stream_daily_usage(spark, f"{data_dir}/billing_export.parquet*", f"{store}/rollup", f"{store}/checkpoint",
-                              lateness_days, usage_store=f"{store}/daily_usage")
-    q.awaitTermination()
-    return SU.read_rollup(spark, f"{store}/rollup")
+
+def stream_daily_usage(spark: SparkSession, data_dir: str, lateness_days: int = 5, store: str | None = None) -> DataFrame:
+    """The daily cost of all line items that arrived in time, from the stream; the stored daily usage is kept live beside it."""
+    return SU.read_rollup(spark, _stream_usage(spark, data_dir, store, lateness_days))
+
+
+def live_daily_usage(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The stored daily usage plus the streamed line items that its last sync hadn't seen."""
+    return SU.read_live(spark, _stream_usage(spark, data_dir, store, 5))
 
 
 def stream_alert_check(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF,

@@ -167,22 +167,31 @@ def rollup_drift(stored: DataFrame, fresh: DataFrame, start, end) -> DataFrame:
         .drop("_both"))
 
 
-def backfill_plan(items: DataFrame, sync_logs: DataFrame, grace_days: int = 5) -> DataFrame:
-    """Billing days with line items that the last successful sync of the day had not seen, and what they cost.
+def last_syncs(sync_logs: DataFrame) -> DataFrame:
+    """The last successful sync of each calendar day, as ``_day`` and ``_sync``: what the day's stored cost already holds."""
+    first, last = F.col("target_start_date"), F.col("target_end_date")
+    runs = sync_logs.where((F.col("status") == "success") & F.col("created_at").isNotNull() & (first <= last))
+    return (runs.select("*", F.explode(F.sequence(first, last)).alias("_day")).groupBy("_day")
+            .agg(F.max(F.struct("created_at", "id", "target_start_date", "target_end_date")).alias("_sync")))
+
+
+def mark_seen(days: DataFrame, syncs: DataFrame, grace_days: int = 5) -> DataFrame:
+    """Line items with a billing day, their day's last sync and ``seen``: whether that sync had read them.
 
     A sync has seen an item exported by its start and landed in a partition from the first day of its range to
     ``grace_days`` after the last. Without a sync of the day nothing was seen.
     """
-    first, last = F.col("target_start_date"), F.col("target_end_date")
-    runs = sync_logs.where((F.col("status") == "success") & F.col("created_at").isNotNull() & (first <= last))
     # One row a calendar day, so small enough for every task.
-    syncs = (runs.select("*", F.explode(F.sequence(first, last)).alias("_day")).groupBy("_day")
-             .agg(F.max(F.struct("created_at", "id", "target_start_date", "target_end_date")).alias("_sync")))
-    days = items.where(F.col("project_id").isNotNull()).transform(with_billing_day)
     joined = days.join(F.broadcast(syncs), F.col("usage_date") == F.col("_day"), "left")
     landed = F.col("partition_date").between(F.col("_sync.target_start_date"), F.date_add("_sync.target_end_date", grace_days))
-    seen = F.coalesce((F.col("export_time") <= F.col("_sync.created_at").cast("timestamp")) & landed, F.lit(False))
-    return (joined.groupBy("usage_date")
+    return joined.withColumn("seen", F.coalesce((F.col("export_time") <= F.col("_sync.created_at").cast("timestamp")) & landed, F.lit(False)))
+
+
+def backfill_plan(items: DataFrame, sync_logs: DataFrame, grace_days: int = 5) -> DataFrame:
+    """Billing days with line items that the last successful sync of the day had not seen, and what they cost."""
+    days = items.where(F.col("project_id").isNotNull()).transform(with_billing_day)
+    seen = F.col("seen")
+    return (mark_seen(days, last_syncs(sync_logs), grace_days).groupBy("usage_date")
             .agg(F.max("_sync").alias("_sync"), F.count_if(~seen).alias("missing_rows"),
                  cents(F.sum(F.when(~seen, exact("cost")))).alias("missing_cost"), cents(F.sum(exact("cost"))).alias("total_cost"))
             .where(F.col("missing_rows") > 0)
