@@ -7,7 +7,7 @@ joins over every rule and day, with none of the plan's shortcuts.
 AS_OF_DATE = "DATE '2026-01-01'"
 AS_OF_TS = "TIMESTAMP '2026-01-01 12:00:00'"
 
-_WINDOWS = f"""
+_ALL_RULES = """
 rules AS (
   SELECT id AS alert_config_id,
          coalesce(dimension = 'billing', false) AS is_billing,
@@ -19,13 +19,15 @@ rules AS (
               WHEN comparison_window = 'month' THEN 30
               WHEN regexp_full_match(comparison_window, '\\s*[+-]?[0-9]+\\s*')
                    THEN CAST(trim(comparison_window, ' \t\n\r') AS INTEGER)
-              ELSE 7 END AS window_days
-  FROM alert_configs WHERE is_active
-),
+              ELSE 7 END AS window_days, is_active
+  FROM alert_configs
+)"""
+
+_WINDOWS = f"""{_ALL_RULES},
 w AS (
   SELECT *, {AS_OF_DATE} - 1 AS end_date, {AS_OF_DATE} - n AS start_date,
          CASE WHEN is_relative THEN window_days END AS lag_days
-  FROM rules
+  FROM rules WHERE is_active
 ),
 win AS (
   SELECT *, CASE WHEN is_relative THEN start_date - lag_days ELSE start_date END AS scan_start FROM w
@@ -169,3 +171,33 @@ def _at(check_date: str) -> str:
 
 RULE_BREACH_HISTORY_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM ({_at(f'2025-12-{day:02d}')})" for day in range(1, 32))
+
+TRIAGE_INCIDENTS_SQL = f"""
+WITH {_ALL_RULES},
+pending AS (
+  SELECT *, try_cast(usage_date AS DATE) AS day,
+         row_number() OVER (PARTITION BY alert_config_id, project_id, billing_account_id, usage_date
+                            ORDER BY created_at DESC NULLS LAST, id DESC) > 1 AS repeated
+  FROM alert_incidents WHERE status = 'pending'
+),
+tested AS (
+  SELECT p.id, p.alert_config_id, p.day, p.repeated, r.is_billing, r.is_relative, r.svc, r.threshold, r.ratio, r.window_days,
+         nullif(CASE WHEN r.is_billing THEN p.billing_account_id ELSE p.project_id END, '') AS entity,
+         targets IS NULL OR len(targets) = 0 OR coalesce(list_contains(targets, entity), false) AS targeted
+  FROM pending p LEFT JOIN rules r USING (alert_config_id)
+),
+costs AS (
+  SELECT t.id, sum(CAST(u.cost AS DECIMAL(18,2))) FILTER (u.usage_date = t.day) AS cost,
+         sum(CAST(u.cost AS DECIMAL(18,2))) FILTER (u.usage_date = t.day - t.window_days) AS history
+  FROM tested t JOIN daily_usage u
+    ON t.entity = CASE WHEN t.is_billing THEN u.billing_account_id ELSE u.project_id END
+   AND u.usage_date IN (t.day, t.day - t.window_days) AND (t.svc IS NULL OR u.service_description = t.svc)
+  GROUP BY t.id
+)
+SELECT id, alert_config_id,
+       CASE WHEN is_billing IS NULL THEN 'rule_gone' WHEN repeated THEN 'repeated'
+            WHEN targeted AND coalesce(CASE WHEN is_relative
+                 THEN history > 0 AND coalesce(cost, 0) - history > CAST(ratio AS DECIMAL(12,6)) * history
+                 ELSE cost > CAST(threshold AS DECIMAL(38,6)) END, false) THEN 'open'
+            ELSE 'cleared' END AS outcome
+FROM tested LEFT JOIN costs USING (id)"""
