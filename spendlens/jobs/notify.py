@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.jobs.common import SNAPSHOT_AS_OF, Tables
 from spendlens.operators import notify as N
 from spendlens.plans.alert_check import evaluate_and_render, run_alert_check
+from spendlens.plans.delivery import ATTEMPTS, deliver_due, through
 from spendlens.session import work_dir
 from spendlens.sources import schemas, sinks
 
@@ -77,16 +78,16 @@ def alert_check(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF,
 
 
 def deliver_notifications(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF,
-                          transport: sinks.Transport = sinks.log_transport) -> DataFrame:
-    """Runs a check, then sends its outbox; one delivery status per message.
+                          transport: sinks.Transport = sinks.log_transport, store: str | None = None) -> DataFrame:
+    """Runs a check, then sends what its outbox and those of earlier checks still owe; one row per attempt.
 
-    The default transport only records each message (no network); pass
-    ``sinks.webhook_transport()`` to post webhooks.
+    ``store`` keeps the outbox and the attempts, so pass the same one to each run: failed messages are then tried again.
+    The default transport only records each message (no network); pass ``sinks.webhook_transport()`` to post webhooks.
     """
-    store = work_dir(spark, "deliver")
+    store = store or work_dir(spark, "deliver")
     alert_check(spark, data_dir, as_of, store=store)
     outbox = sinks.read_if_present(spark, f"{store}/outbox", schemas.OUTBOX)
-    deliveries = sinks.read_if_present(spark, f"{store}/deliveries", sinks.DELIVERY_SCHEMA)
-    result = sinks.deliver(sinks.pending_messages(outbox, deliveries), transport)
-    result.write.mode("append").parquet(f"{store}/deliveries")
-    return spark.read.schema(sinks.DELIVERY_SCHEMA).parquet(f"{store}/deliveries")
+    messages = outbox.withColumn("queued_at", F.to_timestamp_ntz("check_time"))
+    deliver_due(messages, f"{store}/attempts", through(transport), as_of)
+    attempts = sinks.read_if_present(spark, f"{store}/attempts", ATTEMPTS)
+    return outbox.select("message_id", "channel", "target").join(attempts, "message_id")

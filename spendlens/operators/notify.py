@@ -203,3 +203,13 @@ def build_outbox(cards: DataFrame, check_time: str) -> DataFrame:
                            F.col("channel"), F.lit(check_time)), 256).alias("message_id"),
         "alert_config_id", "check_date", "entity_id", "channel", "target", "message",
         payload.alias("payload"))
+
+
+def incident_messages(incidents: DataFrame, rules: DataFrame) -> DataFrame:
+    """A webhook message for each incident whose rule has a webhook, due when the incident was opened."""
+    hooks = rules.where(F.col("webhook_url") != "").select(F.col("id").alias("alert_config_id"), "alert_name", F.col("webhook_url").alias("target"))
+    entity = F.coalesce(F.when(F.col("project_id") != "", F.col("project_id")), "billing_account_id", F.lit("-"))
+    text = F.concat_ws(" ", "alert_name", entity, "usage_date", money_text("cost"))
+    return (incidents.where(F.col("created_at").isNotNull()).join(hooks, "alert_config_id")
+            .select(F.col("id").cast("string").alias("message_id"), F.col("created_at").alias("queued_at"), "alert_config_id", F.lit("webhook").alias("channel"),
+                    "target", text.alias("message"), webhook_payload(text).alias("payload")))
