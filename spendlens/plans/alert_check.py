@@ -68,6 +68,11 @@ def run_alert_check(usage: DataFrame, rules: DataFrame, incidents: DataFrame, ac
     and messages overwrite this check's partition of ``outbox_path``.
     """
     _, rendered = evaluate_and_render(usage, rules, incidents, accounts, projects, as_of, labels)
+    return publish_alerts(rendered, incidents, as_of, incidents_path, outbox_path)
+
+
+def publish_alerts(rendered: DataFrame, incidents: DataFrame, as_of, incidents_path: str, outbox_path: str) -> CheckResult:
+    """Writes the outbox and the new incidents of a check's rendered alerts."""
     rendered = materialize(rendered)
     check_time = as_timestamp(as_of).strftime("%Y-%m-%dT%H:%M:%S")
     outbox = N.build_outbox(rendered, check_time).withColumn("check_time", F.lit(check_time))
