@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.jobs.common import Tables
+from spendlens.jobs.common import SNAPSHOT_AS_OF, Tables
 from spendlens.operators import ingest as I
 from spendlens.operators import reports as R
 from spendlens.operators.usage import filter_usage as _filter, matches
@@ -183,3 +183,9 @@ def customer_monthly_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer and sales rep cost per month and currency."""
     t = Tables(spark, data_dir)
     return R.customer_monthly_costs(t.usage, t.projects)
+
+
+def daily_digest(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_AS_OF, day=None) -> DataFrame:
+    """The morning digest of one day: by default, the UTC day before ``as_of``."""
+    t = Tables(spark, data_dir)
+    return R.daily_digest(t.usage, t.incidents, R.default_range(as_of, end=day)[1])

@@ -197,3 +197,23 @@ SELECT CAST(date_trunc('month', usage_date) AS DATE) AS usage_month,
        CASE WHEN o.project_id IS NULL THEN 'Unknown' ELSE sales_rep END AS rep,
        currency, count(DISTINCT r.project_id) AS projects, CAST(sum(c) AS DECIMAL(18,2)) AS cost
 FROM rows r LEFT JOIN owners o ON r.project_id = o.project_id GROUP BY ALL"""
+
+DAILY_DIGEST_SQL = """
+WITH d AS (SELECT DATE '2025-12-31' AS day),
+u AS (
+  SELECT project_id, service_description, day - usage_date AS age, CAST(round(CAST(cost AS DECIMAL(38,6)), 2) AS DECIMAL(18,2)) AS c
+  FROM daily_usage, d WHERE day - usage_date IN (0, 1, 7)
+),
+tops AS (
+  SELECT project_id, service_description FROM u WHERE age = 0 AND service_description IS NOT NULL
+  GROUP BY project_id, service_description
+  QUALIFY row_number() OVER (PARTITION BY project_id ORDER BY sum(c) DESC, service_description) = 1
+),
+open AS (
+  SELECT project_id, count(*) AS n FROM alert_incidents, d WHERE status = 'pending' AND usage_date = CAST(day AS VARCHAR) GROUP BY 1
+),
+projects AS (SELECT project_id FROM u UNION SELECT project_id FROM open)
+SELECT p.project_id, day, CAST(coalesce(sum(c) FILTER (age = 0), 0) AS DECIMAL(18,2)), CAST(coalesce(sum(c) FILTER (age = 1), 0) AS DECIMAL(18,2)),
+       CAST(coalesce(sum(c) FILTER (age = 7), 0) AS DECIMAL(18,2)), any_value(t.service_description), coalesce(any_value(o.n), 0)
+FROM projects p CROSS JOIN d LEFT JOIN u USING (project_id) LEFT JOIN tops t USING (project_id) LEFT JOIN open o USING (project_id)
+WHERE p.project_id <> '' GROUP BY ALL"""

@@ -5,8 +5,8 @@ dimension, a service filter and a comparison lag see the same cost of an
 entity on a day, so usage is first aggregated once per such rule class:
 
 1. Each class's scanned days are exploded into (class, day) rows; that table
-   is broadcast and equi-joined to usage on the day, so the big side is not
-   shuffled for the join and no range join is planned.
+   is broadcast and equi-joined to usage on the day and the service, so the big
+   side is not shuffled for the join and no range join is planned.
 2. One aggregation gives the cost per (class, entity, day); in the same pass a
    growth class lines up its history by emitting each day again at
    ``day + lag``, which replaces a self-join. This shuffle does not grow with
@@ -150,6 +150,15 @@ def _bounded(usage: DataFrame, scan: RuleScan) -> DataFrame:
                        if not scan.empty else F.lit(False))
 
 
+def _by_service(usage: DataFrame) -> DataFrame:
+    """Usage rows with ``_for``: once for rules that name no service (NULL), and once for those that name the row's own.
+
+    So the service is a join key, and a row meets only the rules that read it, however many services rules name.
+    """
+    service = F.col("service_description")
+    return usage.withColumn("_for", F.explode(F.when(service.isNull(), F.array(service)).otherwise(F.array(F.lit(None), service))))
+
+
 def class_costs(usage: DataFrame, scan: RuleScan) -> DataFrame:
     """Cost per (rule class, entity, day) in whole cents, with the class's history lined up.
 
@@ -161,8 +170,8 @@ def class_costs(usage: DataFrame, scan: RuleScan) -> DataFrame:
     u = _bounded(usage, scan).select("project_id", "billing_account_id", "service_description",
                                      "usage_date", "cost")
     r = scan.class_days.withColumnRenamed("service_description", "_svc")
-    u, r, cond = _join_on_day(u, r, scan)
-    cond = cond & (r["_svc"].isNull() | (u["service_description"] == r["_svc"]))
+    u, r, cond = _join_on_day(_by_service(u), r, scan)
+    cond = cond & u["_for"].eqNullSafe(r["_svc"])
     j = u.join(r, cond, "inner")
     entity = F.when(F.col("is_billing"), F.col("billing_account_id")).otherwise(F.col("project_id"))
     j = j.withColumn("entity_id", entity).where(
@@ -188,9 +197,9 @@ def scope_usage(usage: DataFrame, scan: RuleScan) -> DataFrame:
     """
     u = _bounded(usage, scan)
     r = scan.rule_days.withColumnRenamed("service_description", "_rule_service")
-    u, r, cond = _join_on_day(u, r, scan)
-    cond = cond & (r["_rule_service"].isNull() | (u["service_description"] == r["_rule_service"]))
-    out = u.join(r, cond, "inner").drop("_day")
+    u, r, cond = _join_on_day(_by_service(u), r, scan)
+    cond = cond & u["_for"].eqNullSafe(r["_rule_service"])
+    out = u.join(r, cond, "inner").drop("_day", "_for")
     return out.drop("_salt") if not scan.broadcastable else out
 
 

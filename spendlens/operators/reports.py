@@ -294,3 +294,23 @@ def customer_monthly_costs(usage: DataFrame, projects: DataFrame) -> DataFrame:
     names = {c: F.when(F.col("_pid").isNull(), F.lit(UNKNOWN)).otherwise(F.col(c)) for c in ("customer_name", "sales_rep")}
     return (named.withColumns(names).groupBy("usage_month", "customer_name", "sales_rep", "currency")
             .agg(F.count("project_id").alias("projects"), F.sum("cost").cast("decimal(18,2)").alias("cost")))
+
+
+def daily_digest(usage: DataFrame, incidents: DataFrame, day) -> DataFrame:
+    """What each project cost on ``day``, the day before and a week before, its costliest service and its open incidents.
+
+    Projects with neither usage on these days nor an open incident of the day are left out, as are rows without a project.
+    """
+    day = as_date(day)
+    before, week = day - dt.timedelta(days=1), day - dt.timedelta(days=7)
+    on = lambda when: F.sum(F.when(F.col("usage_date") == F.lit(when), cents("cost")))
+    services = (usage.where(F.col("usage_date").isin(day, before, week)).groupBy("project_id", "service_description")
+                .agg(on(day).alias("cost"), on(before).alias("day_before"), on(week).alias("week_before")))
+    # The greatest cost wins, then the smallest name: the least of (-cost, name).
+    ranked = F.when(F.col("service_description").isNotNull() & F.col("cost").isNotNull(), F.struct((-F.col("cost")).alias("less"), "service_description"))
+    pending = incidents.where((F.col("status") == "pending") & (F.col("usage_date") == day.isoformat())).groupBy("project_id").agg(F.count("*").alias("open_incidents"))
+    costs = services.groupBy("project_id").agg(*(F.sum(c).alias(c) for c in ("cost", "day_before", "week_before")), F.min(ranked).alias("_top"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(18,2)").alias(c)
+    return (costs.join(pending, "project_id", "full").where(F.col("project_id") != "")
+            .select("project_id", F.lit(day).alias("usage_date"), zero("cost"), zero("day_before"), zero("week_before"),
+                    F.col("_top.service_description").alias("top_service"), F.coalesce("open_incidents", F.lit(0)).cast("long").alias("open_incidents")))

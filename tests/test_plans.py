@@ -53,3 +53,10 @@ def test_shuffled_rule_join_gives_the_same_alerts(spark, sf001, monkeypatch):
     shuffled = alerts.evaluate_alerts(spark, sf001)
     assert "_salt" in plan_of(shuffled)
     assert sorted(map(tuple, shuffled.collect())) == expected
+
+
+def test_service_is_a_join_key(spark, sf001):
+    """Usage meets only the rules that name its service or none, so many services cost no more than few."""
+    plan = plan_of(alerts.evaluate_alerts(spark, sf001))
+    keys = re.findall(r"Left keys \[\d+\]: \[(usage_date[^\]]*)\]", plan)
+    assert any("_for" in k for k in keys) and "NestedLoop" not in plan
