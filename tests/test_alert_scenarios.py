@@ -37,28 +37,30 @@ def cards(spark, u, r, acc=None, proj=None, inc=None):
 GROWTH = dict(alert_type="relative", comparison_window="week", threshold_percentage=0.5)
 
 
-def test_project_growth_fires_with_unknown_account_and_customer(spark):
-    u = usage(spark, [("p1", None, "svc", Y, 160), ("p1", None, "svc", H, 100)])
-    c = cards(spark, u, rules(spark, GROWTH))
-    card = c[(1, "p1")]
-    assert "+60.00%" in card
-    assert "未知 Billing" in card and "未知客户" in card
-    assert "> 📜 历史费用：$100.00" in card
+@pytest.fixture(scope="module")
+def shop(spark):
+    """A shop's costs yesterday and a week before, and rules whose limits lie at, just below or far from them."""
+    week = {("checkout", "K10", "Compute"): (240.10, 310.25), ("checkout", "K10", "Queue"): (9.90, 64.75), ("nightly", "K10", "Compute"): (80, 82.50),
+            ("archive", "K20", "Storage"): (0.40, 12), ("fresh", None, "Compute"): (None, 700)}
+    rows = [(*key, day, cost) for key, costs in week.items() for day, cost in zip((H, Y), costs) if cost is not None]
+    limits = rules(spark, GROWTH, dict(GROWTH, threshold_percentage=0.499), dict(GROWTH, threshold_percentage=5.0, service_description="Queue"),
+                   dict(GROWTH, threshold_percentage=0.25, dimension="billing"), dict(threshold=457.50, dimension="billing"), dict(threshold=374.99))
+    return usage(spark, rows), limits
 
 
-@pytest.mark.parametrize("today, history", [(120, 100), (160, None), (160, 0)])
-def test_project_growth_does_not_fire(spark, today, history):
-    rows = [("p1", None, "svc", Y, today)]
-    if history is not None:
-        rows.append(("p1", None, "svc", H, history))
-    assert alerts_of(spark, usage(spark, rows), rules(spark, GROWTH)) == []
+def test_limits_are_strict_and_growth_needs_history(spark, shop):
+    # checkout grew by exactly half, K10 cost exactly 457.50, and fresh has no costs of a week before.
+    assert [(rule, entity) for rule, entity, *_ in alerts_of(spark, *shop)] == [
+        (1, "archive"), (2, "archive"), (2, "checkout"), (3, "checkout"), (4, "K10"), (4, "K20"), (6, "checkout"), (6, "fresh")]
 
 
-def test_account_threshold_names_the_account(spark):
-    u = usage(spark, [("p1", "A1", "svc", Y, 150)])
-    r = rules(spark, dict(dimension="billing", threshold=100.0))
-    c = cards(spark, u, r, acc=accounts(spark, ("A1", "Acme")))
-    assert "`A1` (Acme)" in c[(1, "A1")] and "$150.00" in c[(1, "A1")]
+def test_cards_name_accounts_customers_growth_and_shares(spark, shop):
+    found = cards(spark, *shop, acc=accounts(spark, ("K10", "Retail")), proj=projects(spark, ("checkout", "Harbor", "Ana")))
+    project, account, unknown = found[2, "checkout"], found[4, "K10"], found[6, "fresh"]
+    assert all(part in project for part in ("$375.00", "+50.00%", "$250.00", "`K10 (Retail)`", "Harbor"))
+    assert "`K10` (Retail)" in account and "+38.64%" in account
+    assert re.findall(r"\d\. `(\w+)`.*\((.*)%\)", account) == [("checkout", "82.0"), ("nightly", "18.0")]
+    assert "未知 Billing" in unknown and "未知客户" in unknown
 
 
 def test_tied_projects_of_an_account_are_listed_by_id(spark):
@@ -68,37 +70,6 @@ def test_tied_projects_of_an_account_are_listed_by_id(spark):
     assert re.findall(r"\d\. `(\w+)`.*\((.*)%\)", card) == [("mid", "33.3"), ("alpha", "22.2"), ("omega", "22.2")]
 
 
-def test_account_growth_shares(spark):
-    u = usage(spark, [("pa", "A1", "s", Y, 100), ("pb", "A1", "s", Y, 60), ("pa", "A1", "s", H, 100)])
-    r = rules(spark, dict(dimension="billing", **GROWTH))
-    card = cards(spark, u, r)[(1, "A1")]
-    assert "+60.00%" in card and "(62.5%)" in card and "(37.5%)" in card
-
-
-def test_two_accounts_two_cards(spark):
-    u = usage(spark, [("pa", "A1", "s", Y, 150), ("pb", "A2", "s", Y, 200)])
-    r = rules(spark, dict(dimension="billing", threshold=100.0, billing_account_ids=["A1", "A2"]))
-    assert set(cards(spark, u, r)) == {(1, "A1"), (1, "A2")}
-
-
-def test_project_card_with_names(spark):
-    u = usage(spark, [("p1", "A1", "s", Y, 75)])
-    c = cards(spark, u, rules(spark, dict(threshold=50.0)), acc=accounts(spark, ("A1", "Acme")),
-              proj=projects(spark, ("p1", "Cust", "Rep")))
-    assert "`A1 (Acme)`" in c[(1, "p1")] and "👤 所属客户：Cust" in c[(1, "p1")]
-
-
-def test_two_projects_two_alerts(spark):
-    u = usage(spark, [("p1", "A1", "s", Y, 75), ("p2", "A1", "s", Y, 120)])
-    assert [a[1] for a in alerts_of(spark, u, rules(spark, dict(threshold=50.0)))] == ["p1", "p2"]
-
-
-def test_equal_values_do_not_fire(spark):
-    u = usage(spark, [("p1", None, "s", Y, 100), ("p2", None, "s", Y, 150), ("p2", None, "s", H, 100)])
-    r = rules(spark, dict(threshold=100.0, project_ids=["p1"]), dict(project_ids=["p2"], **GROWTH))
-    assert alerts_of(spark, u, r) == []
-
-
 def test_window_is_not_summed_and_latest_day_wins(spark):
     u = usage(spark, [("p1", None, "s", "2024-01-28", 60), ("p1", None, "s", "2024-01-29", 60),
                       ("p1", None, "s", Y, 60),

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendlens.operators.notify import build_outbox, webhook_content, webhook_payload
@@ -29,14 +30,11 @@ def test_connection_test_wrapper(spark):
                                    "**测试内容**", "🔔 ping"]
 
 
-def test_plain_text_absolute(spark):
-    content = payload(spark, "plain", threshold=150.5)
-    assert content.split("\n") == ["# 🔴 " + TITLE, "", "> 告警通知", "", "**告警阈值**", "🟠 $150.50", "",
-                                   "**告警日期**", "2024-01-30 to 2024-01-30", "", "**详细内容**", "plain"]
-
-
-def test_plain_text_relative(spark):
-    assert "🟠 55.0%" in payload(spark, "plain", threshold=0.55, is_relative=True)
+@pytest.mark.parametrize("limit, is_relative, shown", [(1200, False, "$1200.00"), (0.005, False, "$0.01"), (3.2, True, "320.0%"), (0.1255, True, "12.6%")])
+def test_other_texts_get_the_limit_and_the_dates(spark, limit, is_relative, shown):
+    lines = payload(spark, "two\nlines", threshold=limit, is_relative=is_relative, date="2023-12-30 to 2024-01-02").split("\n")
+    assert lines[0] == "# 🔴 " + TITLE and lines[-2:] == ["two", "lines"]
+    assert [line for line in lines if line.startswith("🟠")] == ["🟠 " + shown] and "2023-12-30 to 2024-01-02" in lines
 
 
 def test_outbox_channels(spark):
