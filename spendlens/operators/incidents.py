@@ -101,16 +101,35 @@ def page(df: DataFrame, order: list, skip: int = 0, limit: int = 100) -> DataFra
     return out.limit(limit)
 
 
+def page_after(df: DataFrame, time: str, after: tuple | None = None, limit: int = 100) -> DataFrame:
+    """The next ``limit`` rows, newest first by ``time`` (missing ones last), then by id descending.
+
+    ``after`` is the (time, id) of the last row seen; without it, the first page is returned. Earlier pages are not read
+    again: the condition reaches the scan, so a late page costs no more than the first. Rows that arrive in between shift
+    nothing.
+    """
+    if after:
+        seen, last_id = after
+        older = F.col(time).isNull() & (F.col("id") < last_id)
+        if seen is not None:
+            at = F.lit(as_timestamp(seen)).cast("timestamp_ntz")
+            older = F.col(time).isNull() | (F.col(time) < at) | ((F.col(time) == at) & (F.col("id") < last_id))
+        df = df.where(older)
+    return page(df, [F.desc_nulls_last(time), F.desc("id")], 0, limit)
+
+
 def list_incidents(incidents: DataFrame, rules: DataFrame, users: DataFrame, status: str | None = "pending",
-                   skip: int = 0, limit: int = 100) -> DataFrame:
+                   skip: int = 0, limit: int = 100, after: tuple | None = None) -> DataFrame:
     """The incident list page: newest first, with target label, threshold text and handler.
 
+    ``after`` continues from the last row seen, see ``page_after``, instead of skipping rows.
+
     The target is the project, else ``Billing: <account>``, else ``-``. The
     threshold shows as ``+N%`` when the incident's rule is a growth rule, else
     in dollars.
     """
     inc = incidents if not status else incidents.where(F.col("status") == status)
-    top = page(inc, [F.desc_nulls_last("created_at"), F.desc("id")], skip, limit)
+    top = page_after(inc, "created_at", after, limit) if after else page(inc, [F.desc_nulls_last("created_at"), F.desc("id")], skip, limit)
     r = rules.select(F.col("id").alias("_rid"), F.col("alert_type").alias("_type"))
     u = users.select(F.col("id").alias("_uid"), F.col("username"))
     j = top.join(r, top["alert_config_id"] == r["_rid"], "left").join(u, top["handler_id"] == u["_uid"], "left")
