@@ -12,16 +12,15 @@ sets that meet in this way are compared.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
 from spendlens.llm.components import connected_components
-from spendlens.llm.text import plain_words, text_function, utf8
+from spendlens.llm.text import each_utf8, plain_words, text_function
 from spendlens.session import checkpoint_root
 
 CHAIN_WORDS = 3
@@ -30,6 +29,8 @@ LEAST_LIKENESS = 0.8
 # Signatures are ordered by how often one in so many documents has them; this many frequent ones are told apart. The
 # order only decides how many sets meet, not which ones are found to be alike.
 ORDER_SAMPLE, FREQUENT_SIGNATURES = 16, 100_000
+# The numbers of up to this many sets (16 MB) are sent to all executors; more are joined by a shuffle.
+BROADCAST_SETS = 2_000_000
 # Very common words of four languages; a chain starts after each and passes over all of them.
 ANCHORS = """
     the a an of to in and is are was were be been it that this for on with as by at from or
@@ -80,7 +81,7 @@ def add_signatures(documents: DataFrame, text: str = "text", into: str = "spots"
     A missing text counts as empty. All rows and columns stay; a column named ``into`` is replaced.
     """
     def work(texts: pa.Array):
-        found = [signatures(t, chain) for t in utf8(texts)]
+        found = [signatures(t, chain) for t in each_utf8(texts)]
         return [fingerprint(f) for f in found], [f.view(np.int64) for f in found]
 
     return documents.withColumn(into, text_function(lambda: work, "fingerprint string, signatures array<long>")(text))
@@ -91,7 +92,7 @@ def compare_texts(documents: DataFrame, text: str, others: list[str], into: str
     ``text`` to each of ``others``. Missing texts count as empty."""
     def work(*texts: pa.Array):
         prints, alike = [], []
-        for row in zip(*map(utf8, texts)):
+        for row in zip(*map(each_utf8, texts)):
             found = [signatures(t) for t in row]
             prints.append([fingerprint(f) for f in found])
             alike.append([likeness(found[0], f) for f in found[1:]])
@@ -100,71 +101,107 @@ def compare_texts(documents: DataFrame, text: str, others: list[str], into: str
     return documents.withColumn(into, text_function(lambda: work, "fingerprints array<string>, likeness array<double>")(text, *others))
 
 
-def prefix_rows(sets: DataFrame, least: float) -> DataFrame:
-    """The first signatures of each set (columns print, signatures) with its length band: print, band, spot.
+def meeting_keys(found: np.ndarray, rank: np.ndarray, least: float) -> np.ndarray:
+    """Numbers of which two sets of at least this likeness share one, from a set and how frequent its members are.
 
-    Sets of at least this likeness share one of them in a common band: a set also goes to the band above its own.
+    Each stands for one of the set's rarest members and a band of lengths. A set goes to its own band and to the one
+    above, where it only meets larger sets and has to share more with them.
     """
-    sample = sets.where(F.pmod(F.xxhash64("print"), F.lit(ORDER_SAMPLE)) == 0).select(F.explode("signatures").alias("spot"))
-    often = sample.groupBy("spot").count().where("count > 2").orderBy(F.desc("count"), "spot").limit(FREQUENT_SIGNATURES).toArrow()
-    spots, counts = often["spot"].to_numpy(), often["count"].to_numpy()
-    order = np.argsort(spots)
-    frequent = sets.sparkSession.sparkContext.broadcast((np.append(spots[order], np.iinfo(np.int64).max), np.append(counts[order], 0)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times = frequent.value
-        for batch in batches:
-            prints, bands, firsts = [], [], []
-            for name, found in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = found.values.to_numpy()
-                if len(found):
-                    places = np.searchsorted(known, found)
-                    rank = np.where(known[places] == found, times[places], 0)
-                    # The small amount keeps rounding from making the shared part too long.
-                    first = found[np.lexsort((found, rank))][: len(found) - math.ceil(least * len(found) - 1e-9) + 1]
-                    band = math.floor(math.log(len(found)) / -math.log(least) + 1e-9)
-                    prints += [name] * 2 * len(first)
-                    bands += [band] * len(first) + [band + 1] * len(first)
-                    firsts += [first, first]
-            yield pa.RecordBatch.from_arrays([pa.array(prints, pa.string()), pa.array(bands, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *firsts]))], names=["print", "band", "spot"])
-
-    return sets.select("print", "signatures").mapInArrow(run, "print string, band int, spot long")
+    size = len(found)
+    if not size:
+        return found
+    # The small amounts keep rounding from making the shared part too long.
+    rarest = lambda shared: found[np.lexsort((found, rank))[: size - math.ceil(shared * size - 1e-9) + 1]]
+    band = math.floor(math.log(size) / -math.log(least) + 1e-9)
+    mixed = [(rarest(shared) ^ np.uint64(place + 1)) * np.uint64(0xD6E8FEB86659FD93) for shared, place in ((least, band), (2 * least / (1 + least), band + 1))]
+    return np.concatenate(mixed)
+
+
+def frequent_signatures(documents: DataFrame, text: str, chain: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent signatures, sorted, and their counts in a sample of texts."""
+    sample = documents.where(F.pmod(F.xxhash64(text), F.lit(ORDER_SAMPLE)) == 0)
+    spots = add_signatures(sample.select(text), text, chain=chain).select(F.explode("spots.signatures").alias("spot"))
+    often = spots.groupBy("spot").count().where("count > 2").orderBy(F.desc("count"), "spot").limit(FREQUENT_SIGNATURES).toArrow()
+    names, counts = often["spot"].to_numpy().view(np.uint64), often["count"].to_numpy()
+    order = np.argsort(names)
+    return np.append(names[order], np.uint64(2**64 - 1)), np.append(counts[order], 0)
+
+
+def distinct_sets(documents: DataFrame, least: float, chain: int) -> DataFrame:
+    """One row per distinct set of signatures among documents (doc_id, text): number, keys, first_id, copies."""
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_signatures(documents, "text", chain))
+
+    def prepare():
+        names, counts = frequent.value
+
+        def work(texts: pa.Array):
+            prints, keys = [], []
+            for text in each_utf8(texts):
+                found = signatures(text, chain)
+                places = np.searchsorted(names, found)
+                rank = np.where(names[places] == found, counts[places], 0)
+                prints.append(fingerprint(found))
+                keys.append(meeting_keys(found, rank, least).view(np.int64))
+            return prints, keys
+
+        return work
+
+    made = documents.select("doc_id", text_function(prepare, "fingerprint string, keys array<long>")("text").alias("made"))
+    return made.groupBy(set_number("made.fingerprint").alias("number")).agg(F.first("made.keys").alias("keys"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+
+
+def set_number(fingerprint: str | Column) -> Column:
+    """The 64-bit number by which a fingerprint is joined."""
+    return F.xxhash64(fingerprint)
 
 
 def alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Those of the pairs (a, b) whose sets have at least this Jaccard likeness."""
-    of = lambda end: sets.select(F.col("print").alias(end), F.col("signatures").alias(f"{end}_spots"))
+    of = lambda end: sets.select(F.col("number").alias(end), F.col("signatures").alias(f"{end}_spots"))
     size = lambda end: F.size(f"{end}_spots")
     both = F.size(F.array_intersect("a_spots", "b_spots"))
     near = F.least(size("a"), size("b")) >= least * F.greatest(size("a"), size("b")) - 1e-9
     return pairs.join(of("a"), "a").join(of("b"), "b").where(near & (both >= least * (size("a") + size("b") - both) - 1e-9)).select("a", "b")
 
 
-def group_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = LEAST_LIKENESS, chain: int = CHAIN_WORDS) -> DataFrame:
-    """One row per document: doc_id, fingerprint and component_id, the smallest id among the documents that links of
-    at least the likeness ``least`` (above 0 and below 1) lead to, itself included.
+def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = LEAST_LIKENESS, chain: int = CHAIN_WORDS) -> DataFrame:
+    """Groups of two or more documents that links of at least the likeness ``least`` (above 0 and below 1) tie together.
 
-    Texts without words are alike. Missing ids are passed over: a component_id is missing only where a whole group
-    has no id. Repeated rows stay.
+    Returns one row per distinct set of signatures in such a group: number, as ``set_number`` of its fingerprint gives
+    it, and component_id, the group's smallest id. Texts without words are alike. Missing ids are passed over: a
+    component_id is missing only where a whole group has no id.
+
+    Sets of signatures are larger than what they meet by, so they are not kept: those of texts that meet any other are
+    taken from the texts again.
     """
     checkpoint_root(documents.sparkSession)
     base = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    prints = add_signatures(base, chain=chain).select("doc_id", F.col("spots.fingerprint").alias("print"), F.col("spots.signatures").alias("signatures")).checkpoint()
-    sets = prints.select("print", "signatures").dropDuplicates(["print"]).checkpoint()
-    node = ["band", "spot"]
-    rows = prefix_rows(sets, least).checkpoint()
-    first = rows.groupBy(*node).agg(F.min("print").alias("first"), F.max("print").alias("last")).where("first < last").select(*node, "first")
-    meeting = rows.join(first, node).checkpoint()
-    sets = sets.join(meeting.select("print").distinct(), "print", "left_semi").checkpoint()
-    # Each set is compared with the first that it meets at a signature. Then only sets that are not linked yet need to
-    # be compared with each other, so that a large group of near-duplicates doesn't take all of its pairs.
-    links = alike(meeting.where("print > first").select(F.col("first").alias("a"), F.col("print").alias("b")).distinct(), sets, least).checkpoint()
-    linked = meeting.join(connected_components(links).withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
-    apart = linked.groupBy(*node).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select(*node)
-    open_ = linked.join(apart, node).select(*node, "print", "component").checkpoint()
-    others = open_.withColumnsRenamed({"print": "b", "component": "other"})
-    pairs = open_.withColumnRenamed("print", "a").join(others, node).where("component < other").select("a", "b").distinct()
+    found = distinct_sets(base, least, chain).checkpoint()
+    rows = found.select(F.explode("keys").alias("key"), "number").repartition("key")
+    first = rows.groupBy("key").agg(F.min("number").alias("first"), F.max("number").alias("last")).where("first < last").select("key", "first")
+    meeting = rows.join(first, "key").checkpoint()
+    sets = add_signatures(base.select("text"), chain=chain).select(set_number("spots.fingerprint").alias("number"), F.col("spots.signatures").alias("signatures"))
+    wanted = meeting.select("number").distinct().checkpoint()
+    if wanted.count() <= BROADCAST_SETS:
+        wanted = F.broadcast(wanted)
+    sets = sets.join(wanted, "number", "left_semi").dropDuplicates(["number"]).checkpoint()
+    # Each set is compared with the first that it meets at a key. Then only sets that are not linked yet need to be
+    # compared with each other, so that a large group of near-duplicates doesn't take all of its pairs.
+    links = alike(meeting.where("number > first").select(F.col("first").alias("a"), F.col("number").alias("b")).distinct(), sets, least).checkpoint()
+    linked = meeting.join(connected_components(links).withColumnRenamed("node", "number"), "number", "left").withColumn("component", F.coalesce("component", "number"))
+    apart = linked.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    open_ = linked.join(apart, "key").select("key", "number", "component").checkpoint()
+    others = open_.withColumnsRenamed({"number": "b", "component": "other"})
+    pairs = open_.withColumnRenamed("number", "a").join(others, "key").where("component < other").select("a", "b").distinct()
     groups = connected_components(links.union(alike(pairs, sets, least)))
-    grouped = prints.select("doc_id", "print").join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(smallest, "component").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
+    grouped = found.drop("keys").join(groups.withColumnRenamed("node", "number"), "number", "left").withColumn("component", F.coalesce("component", "number"))
+    several = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("documents")).where("documents > 1")
+    return grouped.join(several, "component").select("number", "component_id")
+
+
+def add_groups(documents: DataFrame, groups: DataFrame, doc_id: str = "doc_id", fingerprint: str = "fingerprint") -> DataFrame:
+    """Adds component_id to documents with fingerprints: that of ``near_duplicates``, or their own id if they have none."""
+    groups = groups.select(F.col("number").alias("_number"), F.struct("component_id").alias("_group"))
+    joined = documents.join(groups, set_number(fingerprint) == F.col("_number"), "left")
+    own = F.when(F.col("_group").isNull(), F.col(doc_id)).otherwise(F.col("_group.component_id"))
+    return joined.withColumn("component_id", own).drop("_number", "_group")

@@ -30,6 +30,11 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
 
 
+def each_utf8(texts: pa.Array) -> Iterator[bytes]:
+    """As ``utf8``, one text at a time, so that a batch isn't held twice."""
+    return (t.as_py() or b"" for t in texts.cast(pa.binary()))
+
+
 def text_function(prepare: Callable[[], Callable], returns: str) -> Callable[..., Column]:
     """A column function that computes one struct per row from Arrow arrays.
 
