@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -161,10 +161,10 @@ class Digest:
                              "loss_sha256": self.loss_hash.hexdigest(), "formatted_chars": self.chars})
 
 
-def edited_likeness(versions: DataFrame) -> DataFrame:
-    """How alike the fingerprints of each ``text`` are to those of its ``edited_text`` and of its ``next_text``."""
-    compared = spot_signatures.compare_texts(versions, "text", ["edited_text", "next_text"])
-    chars = F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars")
-    prints, alike = F.col("likeness.fingerprints"), F.col("likeness.likeness")
-    return compared.select("doc_id", chars, F.sha2("edited_text", 256).alias("edited_sha256"), prints[0].alias("fingerprint"), prints[1].alias("edited_fingerprint"),
-                           alike[0].alias("near_edited"), alike[1].alias("near_next"))
+def edited_likeness(documents: DataFrame, columns: list[str], versions: Callable[..., Sequence[bytes]]) -> DataFrame:
+    """How alike the fingerprints of each text are to those of its edited version and of another text; ``versions``
+    makes the three from the values in ``columns``."""
+    own, edited, other = (F.col("versions")[i] for i in range(3))
+    return spot_signatures.compare_texts(documents, columns, versions).select(
+        "doc_id", own["n_chars"].alias("n_chars"), edited["sha256"].alias("edited_sha256"), own["fingerprint"].alias("fingerprint"),
+        edited["fingerprint"].alias("edited_fingerprint"), edited["likeness"].alias("near_edited"), other["likeness"].alias("near_next"))

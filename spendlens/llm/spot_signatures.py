@@ -11,7 +11,9 @@ sets that meet in this way are compared.
 
 from __future__ import annotations
 
+import hashlib
 import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -87,18 +89,24 @@ def add_signatures(documents: DataFrame, text: str = "text", into: str = "spots"
     return documents.withColumn(into, text_function(lambda: work, "fingerprint string, signatures array<long>")(text))
 
 
-def compare_texts(documents: DataFrame, text: str, others: list[str], into: str = "likeness") -> DataFrame:
-    """Adds the struct ``into``: ``fingerprints`` of ``text`` and each of ``others``, and ``likeness``, that of
-    ``text`` to each of ``others``. Missing texts count as empty."""
-    def work(*texts: pa.Array):
-        prints, alike = [], []
-        for row in zip(*map(each_utf8, texts)):
-            found = [signatures(t) for t in row]
-            prints.append([fingerprint(f) for f in found])
-            alike.append([likeness(found[0], f) for f in found[1:]])
-        return prints, alike
+def compare_texts(documents: DataFrame, columns: list[str], versions: Callable[..., Sequence[bytes]] = lambda *texts: texts, into: str = "versions") -> DataFrame:
+    """Adds the array ``into`` with a struct for each version of a row's text: ``n_chars``, ``sha256``, ``fingerprint``
+    and ``likeness``, that of its signatures to those of the first version.
 
-    return documents.withColumn(into, text_function(lambda: work, "fingerprints array<string>, likeness array<double>")(text, *others))
+    ``versions`` makes the UTF-8 texts from the bytes in ``columns``, one row at a time, so that long texts can stay
+    compressed until they are compared. By default the columns are the texts. Missing values count as empty.
+    """
+    def compare(*values: bytes) -> list[dict]:
+        texts = versions(*values)
+        found = [signatures(text) for text in texts]
+        return [{"n_chars": len(text.decode(errors="replace")), "sha256": hashlib.sha256(text).hexdigest(), "fingerprint": fingerprint(spots), "likeness": likeness(found[0], spots)}
+                for text, spots in zip(texts, found)]
+
+    def work(*arrays: pa.Array):
+        return [[compare(*row) for row in zip(*map(each_utf8, arrays))]]
+
+    kind = "array<struct<n_chars: long, sha256: string, fingerprint: string, likeness: double>>"
+    return documents.withColumn(into, text_function(lambda: work, f"made {kind}")(*columns)["made"])
 
 
 def meeting_keys(found: np.ndarray, rank: np.ndarray, least: float) -> np.ndarray:
