@@ -69,3 +69,17 @@ def test_distant_subtrees_are_passed_over(spark, monkeypatch):
 
 def test_no_rows(spark):
     assert hard_negatives.mine_hard_negatives(spark.createDataFrame([], SCHEMA), F.col("id") % 10 == 0).count() == 0
+
+
+def test_the_tree_is_measured_with_few_numbers_per_node(spark, monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 2)
+    vectors = np.random.default_rng(2).normal(0, 9, (800, 4))
+    rows, sizes = spark.createDataFrame([(i, 0, v.tobytes()) for i, v in enumerate(vectors)], "id long, label long, vector binary"), []
+    for name in ("toArrow", "toPandas"):
+        fetch = getattr(type(rows), name)
+        monkeypatch.setattr(type(rows), name, lambda frame, fetch=fetch: sizes.append(len(found := fetch(frame))) or found)
+    leaf_blocks = hard_negatives.build_index(rows, 4).tree.value[1]
+    # The sample, then the distances: a leaf adds at most a column of its node's, whatever lies above it.
+    assert len(sizes) == 2 and sizes[1] < 2 * (hard_negatives.FAN_OUT + 1) * len(leaf_blocks)
